@@ -9,7 +9,6 @@ blocks lost with an executor are rebuilt from lineage.
 
 from __future__ import annotations
 
-import os
 import threading
 import uuid
 from functools import cached_property
@@ -99,17 +98,16 @@ def release(spark: SparkSession) -> None:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder for ``purpose`` under the application's checkpoint folder.
+    """A new folder for ``purpose`` under a shared location.
 
-    The checkpoint folder is the shared location the cluster names in
-    ``spark.checkpoint.dir`` (or that ``SparkContext.setCheckpointDir`` set);
-    output written there survives the loss of any executor.
+    The location is the checkpoint folder the cluster names in
+    ``spark.checkpoint.dir`` (or that ``SparkContext.setCheckpointDir`` set),
+    else the SQL warehouse folder; output written there survives the loss of
+    any executor.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared location"
-        )
-    return os.path.join(root, "gridiron", purpose, uuid.uuid4().hex)
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/gridiron/{purpose}/{uuid.uuid4().hex}"
