@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from ..operators import games, ids, parse
 from ..schemas import PLAYS_COLUMNS
 
+# Per-line columns of the plays table (all but the id and the game result).
+PLAY_LINE_COLUMNS = [
+    c for c in PLAYS_COLUMNS if c not in ("playid", "winner", "hometeamscore", "awayteamscore")
+]
+
 
 @dataclass
 class Ingest:
@@ -44,21 +49,39 @@ class Ingest:
 
     def unpersist(self) -> None:
         self.plays.unpersist()
+        self.kept.unpersist()
         self.lines.unpersist()
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Raw lines spread over at least as many tasks as the cluster has cores.
+
+    A scan of a few large row groups yields fewer tasks than cores, and the
+    parse is CPU-bound, so such a scan is redistributed round-robin.  A scan
+    that already has enough tasks is left as it is, with no shuffle.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def ingest(raw: DataFrame, persist: bool = True) -> Ingest:
     """Parses raw lines (``file_name, line_no, value, file_time``) into plays.
 
-    With ``persist`` the parsed lines and the plays are kept (memory, then
-    disk), so the regular expressions run once per line even though plays,
-    rejects and counts all derive from them.  Lost blocks are rebuilt from
-    lineage.
+    With ``persist`` the parsed lines, the numbered kept lines and the plays
+    are kept (memory, then disk): the regular expressions run once per line
+    and the numbering once per play, even though plays, results, rejects and
+    counts all derive from them.  Lost blocks are rebuilt from lineage.
     """
-    lines = parse.parse_lines(raw)
+    lines = parse.parse_lines(spread(raw))
     if persist:
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    kept = ids.assign_play_ids(lines.filter(F.col("kept")))
+    # Only the columns plays need travel through the numbering shuffle.
+    kept_columns = ["file_name", "line_no", "file_time", *PLAY_LINE_COLUMNS]
+    kept = ids.assign_play_ids(lines.filter(F.col("kept")).select(*kept_columns))
+    if persist:
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     results = games.game_results(games.last_play_per_game(kept))
     plays = games.attach_results(kept, results)
     if persist:
