@@ -20,8 +20,8 @@ def assign_play_ids(kept: DataFrame) -> DataFrame:
     ``file_name`` then ``line_no``, across all files with that prefix, and
     the number is padded with zeros to 8 digits (more when needed).
     """
-    df = kept.withColumn("_prefix", file_prefix())
-    df = dense_number(df, ["_prefix"], ["file_name"], "line_no", "_playno")
+    df = kept.withColumn("_id_prefix", file_prefix())
+    df = dense_number(df, ["_id_prefix"], ["file_name"], "line_no", "_playno")
     return df.withColumn(
-        "playid", F.format_string("%s_%08d", F.col("_prefix"), F.col("_playno"))
-    ).drop("_prefix", "_playno")
+        "playid", F.format_string("%s_%08d", F.col("_id_prefix"), F.col("_playno"))
+    ).drop("_id_prefix", "_playno")

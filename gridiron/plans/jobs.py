@@ -18,7 +18,7 @@ from ..sources import raw as raw_source
 from ..sources import salaries as salary_source
 from ..sources.plays_io import read_plays as read_plays_files
 from ..sources.plays_io import write_plays as write_plays_files
-from . import etl
+from . import etl, incremental
 from .workspace import work_dir, workspace
 
 KEY = ["file_name", "line_no"]
@@ -351,3 +351,17 @@ def unfinished_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, data_dir)
     return quality.file_inventory(ws.lines, ws.ingest.results)
+
+
+# Incremental refresh
+
+REFRESH_BATCHES = 4
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the play-log files in delivery order, in four batches, into a
+    new state folder; returns the plays table after the last batch."""
+    raw = workspace(spark, data_dir).raw_lines
+    state = incremental.RefreshState(work_dir(spark, "incremental_refresh"))
+    batches = incremental.arrival_batches(raw, REFRESH_BATCHES)
+    return incremental.refresh_in_batches(spark, raw, state, batches)
