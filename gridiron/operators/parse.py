@@ -253,13 +253,15 @@ def split_rejects(df: DataFrame) -> DataFrame:
 
 def parse_lines(raw: DataFrame) -> DataFrame:
     """All per-line steps: raw lines in, one row per line out, with the typed
-    play columns, ``reason`` and ``kept``."""
+    play columns, ``reason`` and ``kept``.  ``offense`` is repaired;
+    ``offense_raw`` keeps the field as written."""
     df = normalize_layouts(raw)
     df = classify_plays(df)
     df = extract_players(df)
     df = flag_events(df)
     df = kick_outcomes(df)
     df = parse_game_key(df)
+    df = df.withColumn("offense_raw", F.col("offense"))
     df = repair_teams(df)
     df = split_rejects(df)
     return df.drop(FIELDS)

@@ -1,21 +1,52 @@
-"""DuckDB statements that state what some jobs return, for cross-checking.
+"""DuckDB statements that state what the jobs return, for cross-checking.
 
 Each statement runs over the raw tables registered as views under their own
 names (``play_lines``, ``salary_lines``, ``watch_names``) and is written
-independently of the Spark plans: the shared ``plays.sql`` rebuilds the plays
-table with DuckDB's own functions, and each report's SQL sits beside the
-report's code.
+independently of the Spark plans: ``operators/lines.sql`` parses the raw
+lines with DuckDB's functions and the original, longer description patterns,
+``operators/plays.sql`` numbers plays and infers results with window
+functions, and each job's own SQL file (``<job>.sql`` beside the job's code)
+states its result the way the original analyses did, as joins of
+separately filtered counts.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# Folders holding one ``<job>.sql`` file per job, beside the job's code.
+SQL_PACKAGES = ["gridiron.operators", "gridiron.sources", "gridiron.reports", "gridiron.streaming"]
+SHARED = {"lines.sql", "plays.sql", "salaries.sql"}
+
 
 def _read(package: str, name: str) -> str:
     return resources.files(package).joinpath(name).read_text(encoding="utf-8")
 
 
+def prelude() -> str:
+    """The shared relations: lines, plays, fgs and salaries."""
+    return (
+        f"WITH lines AS ({_read('gridiron.operators', 'lines.sql')}),\n"
+        f"plays AS ({_read('gridiron.operators', 'plays.sql')}),\n"
+        "fgs AS (SELECT * FROM plays WHERE playtype = 'FIELDGOAL'),\n"
+        f"salaries AS ({_read('gridiron.sources', 'salaries.sql')})\n"
+    )
+
+
+def job_sql() -> dict[str, str]:
+    """Job name to the body of its SQL (over the shared relations)."""
+    bodies = {}
+    for package in SQL_PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql") and entry.name not in SHARED:
+                bodies[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return bodies
+
+
 def oracle_statements() -> dict[str, str]:
-    """Job name to a complete DuckDB statement."""
-    return {}
+    """Job name to a complete DuckDB statement over the raw tables."""
+    head = prelude()
+    return {
+        name: f"{head}SELECT * FROM (\n{body}\n) AS job_result"
+        for name, body in sorted(job_sql().items())
+    }

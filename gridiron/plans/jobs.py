@@ -93,7 +93,9 @@ def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lines(spark, data_dir).select(*KEY, "layout", "width", *LINE_COLUMNS)
+    columns = [F.col("offense_raw").alias("offense") if c == "offense" else F.col(c)
+               for c in LINE_COLUMNS]
+    return _lines(spark, data_dir).select(*KEY, "layout", "width", *columns)
 
 
 def classify_plays(spark: SparkSession, data_dir: str) -> DataFrame:

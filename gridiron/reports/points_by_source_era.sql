@@ -1,0 +1,12 @@
+-- What points_by_source_era returns, stated in DuckDB SQL over plays, fgs and salaries.
+WITH e AS (SELECT * FROM plays WHERE year < 2010)
+SELECT t.totalpoints, 6 * (r.n + p.n + s.n) AS offtdpts, 6 * r.n AS runtdpts, 6 * p.n AS passtdpts,
+       6 * s.n AS scramtdpts, k.kickerpts
+FROM (SELECT CAST(sum(hometeamscore + awayteamscore) AS BIGINT) AS totalpoints
+      FROM (SELECT DISTINCT game, hometeamscore, awayteamscore FROM e) g) t
+CROSS JOIN (SELECT count(*) AS n FROM e WHERE playtype = 'RUN' AND touchdown) r
+CROSS JOIN (SELECT count(*) AS n FROM e WHERE playtype = 'PASS' AND touchdown) p
+CROSS JOIN (SELECT count(*) AS n FROM e WHERE playtype = 'SCRAMBLE' AND touchdown) s
+CROSS JOIN (SELECT 3 * count(*) FILTER (WHERE playtype = 'FIELDGOAL' AND isgoalgood)
+                 + count(*) FILTER (WHERE playtype = 'EXTRAPOINT' AND isgoalgood) AS kickerpts FROM e) k
+WHERE t.totalpoints IS NOT NULL
