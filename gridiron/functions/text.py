@@ -88,6 +88,11 @@ def matches_rule(c: Column, needle: str | None, pattern: str | None) -> Column:
     return c.contains(needle) & c.rlike(pattern)
 
 
+def as_int(c: Column) -> Column:
+    """A long value as an int, NULL when it does not fit."""
+    return F.when(c.between(-(2**31), 2**31 - 1), c.cast("int"))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double; NULL when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

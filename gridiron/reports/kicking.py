@@ -36,7 +36,7 @@ LONG_BAND = "kickp"
 
 
 def margin() -> Column:
-    return F.col("offensescore") - F.col("defensescore")
+    return F.col("offensescore").cast("long") - F.col("defensescore").cast("long")
 
 
 def is_clutch() -> Column:

@@ -48,7 +48,7 @@ def team_margin_ratings(plays: DataFrame) -> DataFrame:
     """
     spark = plays.sparkSession
     games = _distinct_games(plays).withColumn(
-        "_margin", (F.col("hometeamscore") - F.col("awayteamscore")).cast("double")
+        "_margin", F.col("hometeamscore").cast("double") - F.col("awayteamscore").cast("double")
     )
     home, away = F.col("hometeam"), F.col("awayteam")
     cells = games.select(
