@@ -44,6 +44,6 @@ SELECT n.game, n.quarter, n.gameminutes, n.gameseconds, n.offense, n.defense, n.
        n.offensiveplayer, n.defensiveplayer1, n.defensiveplayer2, n.penalty, n.fumble,
        n.incomplete, n.isgoalgood, n.playtype, n.hometeam, n.awayteam, n.dateplayed, n.playid,
        n.touchdown, n.kickdistance, r.winner, r.hometeamscore, r.awayteamscore,
-       n.file_name, n.line_no, n.file_time
+       n.file_name, n.line_no, n.file_time, n.offense_raw
 FROM numbered n
 JOIN results r ON r.game = n.game

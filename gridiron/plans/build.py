@@ -78,7 +78,7 @@ def ingest(raw: DataFrame, persist: bool = True) -> Ingest:
     if persist:
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     # Only the columns plays need travel through the numbering shuffle.
-    kept_columns = ["file_name", "line_no", "file_time", *PLAY_LINE_COLUMNS]
+    kept_columns = ["file_name", "line_no", "file_time", "offense_raw", *PLAY_LINE_COLUMNS]
     kept = ids.assign_play_ids(lines.filter(F.col("kept")).select(*kept_columns))
     if persist:
         kept = kept.persist(StorageLevel.MEMORY_AND_DISK)

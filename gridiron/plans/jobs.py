@@ -142,7 +142,10 @@ def assign_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_play_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    return games.last_play_per_game(workspace(spark, data_dir).ingest.kept)
+    """Each game's last play, with the offense as written in the line (the
+    result logic uses the repaired offense)."""
+    kept = workspace(spark, data_dir).ingest.kept
+    return games.last_play_per_game(kept.withColumn("offense", F.col("offense_raw")))
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
