@@ -370,3 +370,11 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     state = incremental.RefreshState(work_dir(spark, "incremental_refresh"))
     batches = incremental.arrival_batches(raw, REFRESH_BATCHES)
     return incremental.refresh_in_batches(spark, raw, state, batches)
+
+
+def fourth_down_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return passing.fourth_down_choices(_plays(spark, data_dir))
+
+
+def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.comeback_wins(_plays(spark, data_dir))

@@ -135,3 +135,30 @@ def approx_top_ball_carriers(plays: DataFrame, k: int = 10) -> DataFrame:
         .limit(k)
         .select("player", F.col("runs").cast("double").alias("approx_runs"))
     )
+
+
+# Play types that count as going for it on fourth down.
+GO_FOR_IT_PLAYS = ["RUN", "PASS", "INTERCEPTION", "SACK", "SCRAMBLE"]
+
+
+def fourth_down_choices(plays: DataFrame, max_togo: int = 10) -> DataFrame:
+    """What teams do on fourth down at each distance up to ``max_togo``:
+    ``yardstogo, plays, punts, field_goals, go_for_it, go_rate``.  ``plays``
+    counts the fourth-down punts, field goals and attempts to convert (runs,
+    passes, interceptions, sacks, scrambles); ``go_rate`` is the share of
+    attempts.  Kickoffs, extra points, kneels, spikes, reviews and period
+    ends are left out."""
+    fourth = plays.filter((F.col("down") == 4) & F.col("yardstogo").between(1, max_togo))
+    kind = F.col("playtype")
+    return (
+        fourth.filter(kind.isin("PUNT", "FIELDGOAL", *GO_FOR_IT_PLAYS))
+        .groupBy("yardstogo")
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            _count_if(kind == "PUNT").alias("punts"),
+            _count_if(kind == "FIELDGOAL").alias("field_goals"),
+            _count_if(kind.isin(*GO_FOR_IT_PLAYS)).alias("go_for_it"),
+        )
+        .withColumn("go_rate", ratio(F.col("go_for_it"), F.col("plays")))
+        .orderBy("yardstogo")
+    )

@@ -164,3 +164,48 @@ def team_season_records(plays: DataFrame) -> DataFrame:
             "points_against",
         )
     )
+
+
+def comeback_wins(plays: DataFrame) -> DataFrame:
+    """Games won by the team that trailed when the fourth quarter began:
+    ``game, season, trailing_team, deficit, winner, comeback``.
+
+    The score entering the fourth quarter is read from the game's first
+    fourth-quarter play with both scores (most time left, then lowest play
+    id), chosen with a partial ``min_by`` aggregate; ``season`` is the
+    largest season among all the game's plays.  Games level at that point,
+    or without such a play, have no row."""
+    in_q4 = (
+        (F.col("quarter") == 4)
+        & F.col("gameminutes").isNotNull()
+        & F.col("offensescore").isNotNull()
+        & F.col("defensescore").isNotNull()
+    )
+    # Plays outside the fourth quarter get no ordering key, so min_by skips them.
+    order = F.when(
+        in_q4,
+        F.struct(
+            F.lit(0) - F.col("gameminutes").cast("long"),
+            F.lit(0) - F.coalesce(F.col("gameseconds"), F.lit(0)).cast("long"),
+            F.col("playid"),
+        ),
+    )
+    start = F.min_by(
+        F.struct("offense", "defense", "hometeam", "awayteam", "offensescore", "defensescore"),
+        order,
+    )
+    firsts = plays.groupBy("game").agg(
+        start.alias("s"), F.max("winner").alias("winner"), F.max("year").alias("season")
+    )
+    home_is_offense = F.col("s.offense") == F.col("s.hometeam")
+    home_score = F.when(home_is_offense, F.col("s.offensescore")).otherwise(F.col("s.defensescore"))
+    away_score = F.when(home_is_offense, F.col("s.defensescore")).otherwise(F.col("s.offensescore"))
+    trailing = F.when(home_score < away_score, F.col("s.hometeam")).when(
+        away_score < home_score, F.col("s.awayteam")
+    )
+    deficit = F.abs(home_score.cast("long") - away_score.cast("long"))
+    return (
+        firsts.select("game", "season", trailing.alias("trailing_team"), deficit.alias("deficit"), "winner")
+        .filter(F.col("trailing_team").isNotNull())
+        .withColumn("comeback", F.col("winner") == F.col("trailing_team"))
+    )

@@ -151,3 +151,26 @@ def test_extreme_values_do_not_fail(spark):
                    scoring.score_reconciliation, quality.clock_consistency,
                    passing.third_down_mix, passing.passer_splits]:
         report(df).collect()
+
+
+def test_fourth_down_choices(spark):
+    rows = [play(down=4, yardstogo=2, playtype="PUNT"), play(down=4, yardstogo=2, playtype="RUN"),
+            play(down=4, yardstogo=2, playtype="FIELDGOAL"), play(down=4, yardstogo=2, playtype="KICKOFF"),
+            play(down=3, yardstogo=2, playtype="RUN"), play(down=4, yardstogo=11, playtype="RUN"),
+            play(down=4, yardstogo=0, playtype="RUN")]
+    got = [tuple(r) for r in passing.fourth_down_choices(plays_df(spark, rows)).collect()]
+    assert got == [(2, 3, 1, 1, 1, 1 / 3)]
+
+
+def test_comeback_wins(spark):
+    # Home trails 7-10 entering the fourth quarter and wins; the second game is level.
+    rows = [play(game="g1", quarter=3, gameminutes=20, offense="TB", offensescore=7, defensescore=3,
+                 winner="TB", year=2004),
+            play(game="g1", quarter=4, gameminutes=15, gameseconds=0, offense="TA",
+                 offensescore=10, defensescore=7, winner="TB", year=2005),
+            play(game="g1", quarter=4, gameminutes=2, offense="TB", offensescore=7,
+                 defensescore=10, winner="TB", year=2005),
+            play(game="g2", quarter=4, gameminutes=15, offense="TA", offensescore=3,
+                 defensescore=3, winner="TA")]
+    got = [tuple(r) for r in scoring.comeback_wins(plays_df(spark, rows)).collect()]
+    assert got == [("g1", 2005, "TB", 3, "TB", True)]
