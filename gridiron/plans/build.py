@@ -5,11 +5,15 @@ totals; one exchange of the kept lines by (file, chunk) to number plays; a
 partial aggregate by game for the last play; and the join of plays with the
 per-game results, which adaptive execution turns into a broadcast join when
 the results prove small at run time.
+
+``write_ingest`` keeps a run as Parquet tables in a shared folder, for many
+jobs over the same lines; ``ingest`` builds the same DataFrames lazily,
+optionally persisted, for a single job or a bounded batch.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -17,11 +21,13 @@ from pyspark.sql import functions as F
 
 from ..operators import games, ids, parse
 from ..schemas import PLAYS_COLUMNS
+from .files import Files
 
 # Per-line columns of the plays table (all but the id and the game result).
-PLAY_LINE_COLUMNS = [
-    c for c in PLAYS_COLUMNS if c not in ("playid", "winner", "hometeamscore", "awayteamscore")
-]
+RESULT_COLUMNS = ["winner", "hometeamscore", "awayteamscore"]
+PLAY_LINE_COLUMNS = [c for c in PLAYS_COLUMNS if c not in ("playid", *RESULT_COLUMNS)]
+# Columns of kept lines that travel through the numbering shuffle.
+KEPT_COLUMNS = ["file_name", "line_no", "file_time", "offense_raw", *PLAY_LINE_COLUMNS]
 
 
 @dataclass
@@ -37,6 +43,7 @@ class Ingest:
     kept: DataFrame
     results: DataFrame
     plays: DataFrame
+    folder: str | None = field(default=None)
 
     def rejects(self) -> DataFrame:
         """Quarantined lines: ``file_name, line_no, value, reason``."""
@@ -48,9 +55,13 @@ class Ingest:
         return parse.reject_counts(self.lines)
 
     def unpersist(self) -> None:
+        """Releases the run: unpersists its DataFrames and removes the
+        tables ``write_ingest`` wrote for it."""
         self.plays.unpersist()
         self.kept.unpersist()
         self.lines.unpersist()
+        if self.folder is not None:
+            Files(self.lines.sparkSession).remove_made(self.folder)
 
 
 def spread(raw: DataFrame) -> DataFrame:
@@ -78,8 +89,7 @@ def ingest(raw: DataFrame, persist: bool = True) -> Ingest:
     if persist:
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     # Only the columns plays need travel through the numbering shuffle.
-    kept_columns = ["file_name", "line_no", "file_time", "offense_raw", *PLAY_LINE_COLUMNS]
-    kept = ids.assign_play_ids(lines.filter(F.col("kept")).select(*kept_columns))
+    kept = ids.assign_play_ids(lines.filter(F.col("kept")).select(*KEPT_COLUMNS))
     if persist:
         kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     results = games.game_results(games.last_play_per_game(kept))
@@ -89,6 +99,37 @@ def ingest(raw: DataFrame, persist: bool = True) -> Ingest:
     return Ingest(lines=lines, kept=kept, results=results, plays=plays)
 
 
+def write_ingest(raw: DataFrame, folder: str) -> Ingest:
+    """Parses raw lines once and keeps the run as Parquet tables under
+    ``folder``, a new folder on storage every executor can reach.
+
+    ``lines`` holds every line with its parsed columns, ``kept`` the kept
+    lines with ``playid``, ``results`` one row per game with a result, and
+    ``plays`` the 31-column table.  Each table is written by one job and read
+    back by the next, so a step reads only the columns it uses and no step
+    runs twice: the numbering shuffle runs once, and the last play of each
+    game is a partial aggregate over a pruned scan of ``kept``.  Written
+    tables outlive the executors that wrote them and cut the lineage; losing
+    an executor costs a re-read, never a second parse, and no executor holds
+    a copy of the input.  ``plays`` is sorted by play type within each file,
+    so reports on one play type skip the other row groups.
+    """
+    spark = raw.sparkSession
+    root = folder.rstrip("/")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    lines = written(parse.parse_lines(spread(raw)), "lines")
+    kept = written(
+        ids.assign_play_ids(lines.filter(F.col("kept")).select(*KEPT_COLUMNS)), "kept"
+    )
+    results = written(games.game_results(games.last_play_per_game(kept)), "results")
+    plays = written(games.attach_results(kept, results).sortWithinPartitions("playtype"), "plays")
+    return Ingest(lines=lines, kept=kept, results=results, plays=plays, folder=root)
+
+
 def build_plays(raw: DataFrame) -> DataFrame:
     """The 31-column plays table from raw lines, without persisting."""
     return ingest(raw, persist=False).plays.select(*PLAYS_COLUMNS)

@@ -14,13 +14,15 @@ registered only after the writes succeed.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.plays_io import read_plays, register_tables, write_plays
 from ..sources.salaries import read_salaries
-from .build import Ingest, ingest
+from .build import Ingest, write_ingest
+from .files import Files
 
 
 @dataclass
@@ -52,13 +54,15 @@ def run_etl(
     """Parses every raw line, writes plays, quarantine, reject counts and
     salaries under ``out_dir``, then registers ``plays`` and ``salaries``.
 
-    The parsed lines are persisted for the run, so each line is parsed once
-    although three outputs derive from it.  ``parsed`` is an ingest of the
-    same lines already persisted by the caller, who then keeps ownership.
+    The parsed lines are written once to a staging folder of the run under
+    ``out_dir``, so each line is parsed once although three outputs derive
+    from it; the folder is removed at the end.  ``parsed`` is an ingest of
+    the same lines the caller already holds, and then keeps.
     """
     paths = output_paths(out_dir)
-    run = parsed if parsed is not None else ingest(raw_lines, persist=True)
+    staging = None if parsed is not None else f"{out_dir.rstrip('/')}/_parsed-{uuid.uuid4().hex}"
     try:
+        run = parsed if parsed is not None else write_ingest(raw_lines, staging)
         run.rejects().write.mode("overwrite").parquet(paths.quarantine_path)
         run.reject_counts().coalesce(1).write.mode("overwrite").parquet(paths.reject_counts_path)
         write_plays(run.plays, paths.plays_path, "parquet")
@@ -67,8 +71,8 @@ def run_etl(
         else:
             paths.salaries_path = None
     finally:
-        if parsed is None:
-            run.unpersist()
+        if staging is not None:
+            Files(spark).remove_made(staging)
     if register:
         register_tables(spark, paths.plays_path, paths.salaries_path)
     return paths

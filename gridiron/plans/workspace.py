@@ -1,10 +1,11 @@
 """Tables of one data folder, parsed once per Spark application.
 
 A data folder holds the raw tables ``play_lines``, ``salary_lines`` and
-``watch_names`` as Parquet.  Reports over plays share one ingest: the parsed
-lines and the plays are persisted (memory, then disk) the first time they are
-needed and reused by every later report in the same application.  Persisted
-blocks lost with an executor are rebuilt from lineage.
+``watch_names`` as Parquet.  Reports over plays share one ingest: the first
+time they are needed, the parsed lines and the numbered plays are written as
+Parquet tables to a new folder under the shared checkpoint location, and
+every later report in the same application reads them back, pruned to its
+columns.  The tables survive the loss of any executor.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.games import field_goals
 from ..sources.raw import lines_from_table
 from ..sources.salaries import read_salaries
-from .build import Ingest, ingest
+from .build import Ingest, write_ingest
 
 PLAY_LINES = "play_lines"
 SALARY_LINES = "salary_lines"
@@ -45,7 +46,7 @@ class Workspace:
 
     @cached_property
     def ingest(self) -> Ingest:
-        return ingest(self.raw_lines, persist=True)
+        return write_ingest(self.raw_lines, work_dir(self.spark, "ingest"))
 
     @property
     def lines(self) -> DataFrame:
@@ -88,7 +89,8 @@ def workspace(spark: SparkSession, data_dir: str) -> Workspace:
 
 
 def release(spark: SparkSession) -> None:
-    """Unpersists and forgets every workspace of this application."""
+    """Forgets every workspace of this application and removes the tables
+    their ingests wrote."""
     app = spark.sparkContext.applicationId
     with _lock:
         for key in [k for k in _workspaces if k[0] == app]:
