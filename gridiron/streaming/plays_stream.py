@@ -10,8 +10,10 @@ with the first unread file.
   tables of ``gridiron.plans.incremental`` through ``foreachBatch``.  The
   merge is idempotent per batch id, so a micro-batch replayed after a failure
   gives the same tables: exactly-once results on an at-least-once sink.
-  Results of games reported earlier are corrected when late lines arrive,
-  and a live field-goal board is rewritten after each micro-batch.
+  Results of games reported earlier are corrected when late lines arrive.
+  A live field-goal board is kept from field-goal counts per file prefix:
+  a micro-batch recounts only the prefixes whose plays it rewrote, and the
+  board sums that small table, so its cost does not grow with the plays.
 * ``start_reject_counts_stream`` keeps running counts of rejected lines per
   reason as a streaming aggregation whose state lives in the checkpoint.
 """
@@ -21,13 +23,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from ..functions.numbering import dense_number
 from ..operators import parse
 from ..operators.games import field_goals
 from ..plans import incremental
-from ..reports.kicking import fg_by_quarter
+from ..functions.text import ratio
 
 RAW_LINE_SCHEMA = StructType(
     [
@@ -39,6 +48,16 @@ RAW_LINE_SCHEMA = StructType(
 )
 
 BOARD = "fg_board"
+COUNTS = "fg_counts"
+
+COUNTS_SCHEMA = StructType(
+    [
+        StructField(incremental.PREFIX, StringType(), True),
+        StructField("quarter", IntegerType(), True),
+        StructField("attmp", LongType(), True),
+        StructField("nummade", LongType(), True),
+    ]
+)
 
 
 def landed_lines(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -79,14 +98,52 @@ def board_path(state: incremental.RefreshState) -> str:
     return state.path(BOARD)
 
 
+def counts_path(state: incremental.RefreshState) -> str:
+    return state.path(COUNTS)
+
+
+def fg_counts(spark: SparkSession, plays: DataFrame, prefixes: list[str]) -> DataFrame:
+    """Field-goal attempts and makes per (prefix, quarter) of ``plays``,
+    plus an empty row (NULL quarter) for every prefix in ``prefixes``, so a
+    prefix left without field goals still replaces its old counts."""
+    counted = (
+        field_goals(plays)
+        .filter(F.col("quarter").isNotNull())
+        .groupBy(incremental.PREFIX, "quarter")
+        .agg(
+            F.count(F.lit(1)).alias("attmp"),
+            F.count_if(F.coalesce(F.col("isgoalgood"), F.lit(False))).alias("nummade"),
+        )
+    )
+    empty = spark.createDataFrame([(p, None, 0, 0) for p in prefixes], COUNTS_SCHEMA)
+    return counted.unionByName(empty)
+
+
+def board_from_counts(counts: DataFrame) -> DataFrame:
+    """``attmp, nummade, fgperc, quarter`` per quarter with a made kick,
+    summed over the per-prefix counts."""
+    return (
+        counts.filter(F.col("quarter").isNotNull())
+        .groupBy("quarter")
+        .agg(F.sum("attmp").alias("attmp"), F.sum("nummade").alias("nummade"))
+        .filter(F.col("nummade") > 0)
+        .select("attmp", "nummade", ratio(F.col("nummade"), F.col("attmp")).alias("fgperc"), "quarter")
+    )
+
+
 def _merge_batch(state: incremental.RefreshState, fmt: str, board: bool):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         raw = number_text_batch(batch) if fmt == "text" else batch
-        incremental.apply_batch(spark, state, raw, int(batch_id))
-        if board:
-            plays = incremental.current_plays(spark, state)
-            fg_by_quarter(field_goals(plays)).coalesce(1).write.mode("overwrite").parquet(
+        merged = incremental.apply_batch(spark, state, raw, int(batch_id))
+        if board and merged is not None:
+            if merged.prefixes:
+                plays = incremental.plays_of_prefixes(spark, state, merged.prefixes)
+                incremental.overwrite_prefixes(
+                    fg_counts(spark, plays, merged.prefixes), counts_path(state)
+                )
+            counts = incremental.read_table(spark, counts_path(state), COUNTS_SCHEMA)
+            board_from_counts(counts).coalesce(1).write.mode("overwrite").parquet(
                 board_path(state)
             )
 

@@ -6,7 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from gridiron.plans import incremental
+from gridiron.operators.games import field_goals
 from gridiron.plans.build import ingest
+from gridiron.reports.kicking import fg_by_quarter
 from gridiron.sources.raw import lines_from_table, read_text_lines
 from gridiron.streaming import plays_stream
 
@@ -32,6 +34,8 @@ def test_parquet_landing_with_restart(spark, sf0001):
     assert rows_as_set(incremental.current_plays(spark, state)) == rows_as_set(full.plays)
     board = plays_stream.read_board(spark, state)
     assert board.count() > 0
+    expected = fg_by_quarter(field_goals(full.plays))
+    assert rows_as_set(board) == rows_as_set(expected.select(*board.columns))
 
 
 def test_text_landing(spark, sf0001):
