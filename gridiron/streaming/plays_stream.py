@@ -11,9 +11,10 @@ with the first unread file.
   merge is idempotent per batch id, so a micro-batch replayed after a failure
   gives the same tables: exactly-once results on an at-least-once sink.
   Results of games reported earlier are corrected when late lines arrive.
-  A live field-goal board is kept from field-goal counts per file prefix:
-  a micro-batch recounts only the prefixes whose plays it rewrote, and the
-  board sums that small table, so its cost does not grow with the plays.
+  A live field-goal board is kept from field-goal counts per plays
+  partition (file prefix and game bucket): a micro-batch recounts only the
+  partitions it rewrote, and the board sums that small table, so its cost
+  does not grow with the plays.
 * ``start_reject_counts_stream`` keeps running counts of rejected lines per
   reason as a streaming aggregation whose state lives in the checkpoint.
 """
@@ -53,6 +54,7 @@ COUNTS = "fg_counts"
 COUNTS_SCHEMA = StructType(
     [
         StructField(incremental.PREFIX, StringType(), True),
+        StructField(incremental.BUCKET, IntegerType(), True),
         StructField("quarter", IntegerType(), True),
         StructField("attmp", LongType(), True),
         StructField("nummade", LongType(), True),
@@ -102,20 +104,22 @@ def counts_path(state: incremental.RefreshState) -> str:
     return state.path(COUNTS)
 
 
-def fg_counts(spark: SparkSession, plays: DataFrame, prefixes: list[str]) -> DataFrame:
-    """Field-goal attempts and makes per (prefix, quarter) of ``plays``,
-    plus an empty row (NULL quarter) for every prefix in ``prefixes``, so a
-    prefix left without field goals still replaces its old counts."""
+def fg_counts(
+    spark: SparkSession, plays: DataFrame, partitions: list[tuple[str, int]]
+) -> DataFrame:
+    """Field-goal attempts and makes per plays partition and quarter, plus
+    an empty row (NULL quarter) for every partition in ``partitions``, so a
+    partition left without field goals still replaces its old counts."""
     counted = (
         field_goals(plays)
         .filter(F.col("quarter").isNotNull())
-        .groupBy(incremental.PREFIX, "quarter")
+        .groupBy(*incremental.PARTITIONS, "quarter")
         .agg(
             F.count(F.lit(1)).alias("attmp"),
             F.count_if(F.coalesce(F.col("isgoalgood"), F.lit(False))).alias("nummade"),
         )
     )
-    empty = spark.createDataFrame([(p, None, 0, 0) for p in prefixes], COUNTS_SCHEMA)
+    empty = spark.createDataFrame([(p, b, None, 0, 0) for p, b in partitions], COUNTS_SCHEMA)
     return counted.unionByName(empty)
 
 
@@ -137,10 +141,10 @@ def _merge_batch(state: incremental.RefreshState, fmt: str, board: bool):
         raw = number_text_batch(batch) if fmt == "text" else batch
         merged = incremental.apply_batch(spark, state, raw, int(batch_id))
         if board and merged is not None:
-            if merged.prefixes:
-                plays = incremental.plays_of_prefixes(spark, state, merged.prefixes)
-                incremental.overwrite_prefixes(
-                    fg_counts(spark, plays, merged.prefixes), counts_path(state)
+            if merged.partitions:
+                plays = incremental.plays_of_partitions(spark, state, merged.partitions)
+                incremental.overwrite_plays_partitions(
+                    fg_counts(spark, plays, merged.partitions), counts_path(state)
                 )
             counts = incremental.read_table(spark, counts_path(state), COUNTS_SCHEMA)
             board_from_counts(counts).coalesce(1).write.mode("overwrite").parquet(
