@@ -378,3 +378,11 @@ def fourth_down_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.comeback_wins(_plays(spark, data_dir))
+
+
+def kicker_pressure_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kicking.kicker_pressure_splits(_fgs(spark, data_dir))
+
+
+def passer_interception_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return passing.passer_interception_rates(_plays(spark, data_dir))

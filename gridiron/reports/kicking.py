@@ -312,3 +312,37 @@ def approx_kick_distance_quantiles(fgs: DataFrame, accuracy: int = 10000) -> Dat
             F.get("q", 1).cast("double").alias("p90"),
         )
     )
+
+
+MIN_SPLIT_ATTEMPTS = 10
+
+
+def kicker_pressure_splits(fgs: DataFrame, min_attempts: int = MIN_SPLIT_ATTEMPTS) -> DataFrame:
+    """``qb, att, made, perc, pressure_att, pressure_made, pressure_perc,
+    perc_diff``: each kicker's make rate under pressure against the same
+    kicker's rate on all field goals.
+
+    Kickers need at least ``min_attempts`` field goals and one pressure kick;
+    a kick without a kicker name (NULL or '') belongs to nobody.  One
+    aggregate: the pressure counts are ``count_if`` columns beside the
+    totals.  Biggest rise under pressure first, then by name.
+    """
+    pressure = F.coalesce(is_pressure(), F.lit(False))
+    return (
+        fgs.filter(F.col("qb").isNotNull() & (F.col("qb") != ""))
+        .groupBy("qb")
+        .agg(
+            F.count(F.lit(1)).alias("att"),
+            _count_if(made()).alias("made"),
+            F.count_if(pressure).alias("pressure_att"),
+            _count_if(pressure & made()).alias("pressure_made"),
+        )
+        .filter((F.col("att") >= min_attempts) & (F.col("pressure_att") > 0))
+        .withColumn("perc", ratio(F.col("made"), F.col("att")))
+        .withColumn("pressure_perc", ratio(F.col("pressure_made"), F.col("pressure_att")))
+        .select(
+            "qb", "att", "made", "perc", "pressure_att", "pressure_made", "pressure_perc",
+            (F.col("pressure_perc") - F.col("perc")).alias("perc_diff"),
+        )
+        .orderBy(F.col("perc_diff").desc(), F.col("qb"))
+    )

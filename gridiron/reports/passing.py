@@ -162,3 +162,28 @@ def fourth_down_choices(plays: DataFrame, max_togo: int = 10) -> DataFrame:
         .withColumn("go_rate", ratio(F.col("go_for_it"), F.col("plays")))
         .orderBy("yardstogo")
     )
+
+
+MIN_INTERCEPTION_ATTEMPTS = 100
+
+
+def passer_interception_rates(
+    plays: DataFrame, min_attempts: int = MIN_INTERCEPTION_ATTEMPTS
+) -> DataFrame:
+    """``qb, attempts, interceptions, int_rate``: passes thrown (PASS and
+    INTERCEPTION plays) and interceptions per passer over all seasons, for
+    passers with at least ``min_attempts``; a play without a passer name
+    (NULL or '') belongs to nobody.  Highest rate first, then by name."""
+    return (
+        plays.filter(
+            F.col("playtype").isin(*PASSING_PLAYS) & F.col("qb").isNotNull() & (F.col("qb") != "")
+        )
+        .groupBy("qb")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(F.col("playtype") == "INTERCEPTION").alias("interceptions"),
+        )
+        .filter(F.col("attempts") >= min_attempts)
+        .withColumn("int_rate", ratio(F.col("interceptions"), F.col("attempts")))
+        .orderBy(F.col("int_rate").desc(), F.col("qb"))
+    )

@@ -174,3 +174,30 @@ def test_comeback_wins(spark):
                  defensescore=3, winner="TA")]
     got = [tuple(r) for r in scoring.comeback_wins(plays_df(spark, rows)).collect()]
     assert got == [("g1", 2005, "TB", 3, "TB", True)]
+
+
+def test_kicker_pressure_splits(spark):
+    pressure = dict(quarter=4, gameminutes=0, offensescore=10, defensescore=12)
+    rows = [kick(True, qb="K.Boot")] * 8 + [kick(False, qb="K.Boot")] * 2
+    rows += [kick(True, qb="K.Boot", **pressure), kick(True, qb="K.Boot", **pressure)]
+    # Enough kicks but none under pressure: no row.
+    rows += [kick(True, qb="K.Calm")] * 12
+    # Too few kicks overall: no row.
+    rows += [kick(True, qb="K.Rare", **pressure)] * 3
+    # No kicker name, or no outcome (counts as an attempt, not a make).
+    rows += [kick(True, qb="", **pressure)] * 12 + [kick(True, qb=None)] * 12
+    rows += [kick(None, qb="K.Boot", **pressure)]
+    got = as_set(kicking.kicker_pressure_splits(plays_df(spark, rows)))
+    assert len(got) == 1
+    qb, att, made, perc, p_att, p_made, p_perc, diff = got[0]
+    assert (qb, att, made, p_att, p_made) == ("K.Boot", 13, 10, 3, 2)
+    assert perc == pytest.approx(10 / 13) and p_perc == pytest.approx(2 / 3)
+    assert diff == pytest.approx(2 / 3 - 10 / 13)
+
+
+def test_passer_interception_rates(spark):
+    rows = [play(playtype="PASS", qb="Q.Arm")] * 8 + [play(playtype="INTERCEPTION", qb="Q.Arm")] * 2
+    rows += [play(playtype="SACK", qb="Q.Arm")] * 5 + [play(playtype="PASS", qb="Q.Few")] * 3
+    rows += [play(playtype="PASS", qb="")] * 20 + [play(playtype="INTERCEPTION", qb=None)] * 20
+    got = as_set(passing.passer_interception_rates(plays_df(spark, rows), min_attempts=10))
+    assert got == [("Q.Arm", 10, 2, 0.2)]
