@@ -93,48 +93,64 @@ def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line split on commas and mapped from layout A or B to the
+    typed line columns, with its layout and field count."""
     columns = [F.col("offense_raw").alias("offense") if c == "offense" else F.col(c)
                for c in LINE_COLUMNS]
     return _lines(spark, data_dir).select(*KEY, "layout", "width", *columns)
 
 
 def classify_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play type of every line with a layout: the number and name of the
+    first of the fourteen description rules it matches."""
     return _with_layout(spark, data_dir).select(*KEY, "rule", "playtype")
 
 
 def parse_game_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date, away team and home team read from each line's game id, and
+    whether an id was found."""
     return _with_layout(spark, data_dir).select(
         *KEY, "found", "dateplayed", "awayteam", "hometeam"
     )
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw line is kept and, if not, the first check it fails."""
     return _lines(spark, data_dir).select(*KEY, "kept", "reason")
 
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw lines per reason."""
     return workspace(spark, data_dir).ingest.reject_counts()
 
 
 def extract_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passer or kicker, ball carrier or receiver and defenders of each
+    kept line, by the rule that classified it."""
     return _kept(spark, data_dir).select(
         *KEY, "qb", "offensiveplayer", "defensiveplayer1", "defensiveplayer2"
     )
 
 
 def flag_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalty, fumble, touchdown and incomplete-pass flags of each kept line."""
     return _kept(spark, data_dir).select(*KEY, "penalty", "fumble", "touchdown", "incomplete")
 
 
 def kick_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each kept kick was good, and the field-goal distance as written."""
     return _kept(spark, data_dir).select(*KEY, "isgoalgood", "kickdistance")
 
 
 def repair_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offense and defense of each kept line after blank codes are filled from
+    the game id."""
     return _kept(spark, data_dir).select(*KEY, "offense", "defense")
 
 
 def assign_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play id of each kept line: its file prefix and running number within
+    the prefix."""
     return workspace(spark, data_dir).ingest.kept.select(*KEY, "playid")
 
 
@@ -149,14 +165,18 @@ def last_play_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inferred winner and final score of every game with a late-game play."""
     return workspace(spark, data_dir).ingest.results
 
 
 def attach_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 31-column plays table: every play of a finished game, with the
+    game's result."""
     return _plays(spark, data_dir).select(*PLAYS_COLUMNS)
 
 
 def field_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays classified as field goals, all 31 columns."""
     return _fgs(spark, data_dir).select(*PLAYS_COLUMNS)
 
 
@@ -164,26 +184,34 @@ def field_goals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def third_down_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each play type on third down at each distance, against plays of
+    every down at that distance."""
     return passing.third_down_mix(_plays(spark, data_dir))
 
 
 def passer_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completions, incompletions and rate per passer: overall, and in the
+    fourth quarter when level or ahead and when behind."""
     return passing.passer_splits(_plays(spark, data_dir))
 
 
 def playtype_mix_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per type and season, with their share of the season."""
     return passing.playtype_mix_by_season(_plays(spark, data_dir))
 
 
 def namesake_passers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passer names credited to two or more offenses in one season."""
     return passing.namesake_passers(_plays(spark, data_dir))
 
 
 def approx_distinct_passers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct passers per season."""
     return passing.approx_distinct_passers(_plays(spark, data_dir))
 
 
 def approx_top_ball_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten players with the most run plays."""
     return passing.approx_top_ball_carriers(_plays(spark, data_dir))
 
 
@@ -191,83 +219,113 @@ def approx_top_ball_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kicker_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career field-goal figures of busy kickers, repeated for each season and
+    quarter the name appears in."""
     return kicking.kicker_careers(_plays(spark, data_dir))
 
 
 def late_game_kicker_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career field-goal figures of busy kickers, repeated for each fourth-
+    quarter minute of at most 1 in which the name appears."""
     return kicking.late_game_kicker_careers(_plays(spark, data_dir))
 
 
 def late_kick_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field goals in the fourth quarter with at most 1 full minute left (under
+    two minutes), by outcome."""
     return kicking.late_kick_outcomes(_fgs(spark, data_dir))
 
 
 def fg_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-goal attempts, makes and rate per quarter."""
     return kicking.fg_by_quarter(_fgs(spark, data_dir))
 
 
 def fg_by_quarter_losing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-goal attempts, makes and rate per quarter, for kicks by a trailing
+    team."""
     return kicking.fg_by_quarter_losing(_fgs(spark, data_dir))
 
 
 def fg_by_quarter_winning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-goal attempts, makes and rate per quarter, for kicks by a leading
+    team."""
     return kicking.fg_by_quarter_winning(_fgs(spark, data_dir))
 
 
 def fg_by_quarter_tied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-goal attempts, makes and rate per quarter, for kicks with the
+    score level."""
     return kicking.fg_by_quarter_tied(_fgs(spark, data_dir))
 
 
 def fg_by_quarter_clutch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-goal attempts, makes and rate per quarter, for kicks trailing by 1
+    to 3 points."""
     return kicking.fg_by_quarter_clutch(_fgs(spark, data_dir))
 
 
 def fg_situation_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-goal figures per quarter for every game situation at once, from
+    one aggregate."""
     return kicking.fg_situation_board(_fgs(spark, data_dir))
 
 
 def clutch_fg_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clutch field goals of 35 yards or more, per quarter and distance."""
     return kicking.clutch_fg_by_distance(_fgs(spark, data_dir))
 
 
 def fg_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field goals per distance band and outcome."""
     return kicking.fg_distance_bands(_fgs(spark, data_dir))
 
 
 def clutch_fg_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clutch field goals per distance band and outcome."""
     return kicking.clutch_fg_distance_bands(_fgs(spark, data_dir))
 
 
 def clutch_fg_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clutch fourth-quarter field goals per minute left (4 to 0) and outcome."""
     return kicking.clutch_fg_by_minute(_fgs(spark, data_dir))
 
 
 def pressure_fg_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pressure field goals (clutch, final minute) per second left and outcome."""
     return kicking.pressure_fg_by_second(_fgs(spark, data_dir))
 
 
 def best_pressure_kickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kickers with the best make rate under pressure, given enough attempts."""
     return kicking.best_pressure_kickers(_fgs(spark, data_dir))
 
 
 def best_pressure_kickers_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kickers with the best make rate under pressure in seasons 2002 to 2009."""
     return kicking.best_pressure_kickers_era(_fgs(spark, data_dir))
 
 
 def kicker_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-goal attempts, makes, rate and longest make per kicker and season."""
     return kicking.kicker_season_stats(_fgs(spark, data_dir))
 
 
 def pressure_kicker_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary rows of the best pressure kickers."""
     ws = workspace(spark, data_dir)
     return kicking.pressure_kicker_salaries(ws.fgs, ws.salaries)
 
 
 def approx_kick_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of field-goal distance per outcome,
+    approximately."""
     return kicking.approx_kick_distance_quantiles(_fgs(spark, data_dir))
 
 
 def fg_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a field goal is good at each distance from 15 to 70
+    yards, never rising with distance."""
     return ratings.fg_success_model(_fgs(spark, data_dir))
 
 
@@ -275,30 +333,41 @@ def fg_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All final-score points against the points from offensive touchdowns and
+    from kicks."""
     return scoring.points_by_source(_plays(spark, data_dir))
 
 
 def points_by_source_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points by source before 2010, with touchdowns split by run, pass and
+    scramble."""
     return scoring.points_by_source_era(_plays(spark, data_dir))
 
 
 def points_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points by source for each season."""
     return scoring.points_by_season(_plays(spark, data_dir))
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's inferred final score against the points its scoring plays
+    imply."""
     return scoring.score_reconciliation(_plays(spark, data_dir))
 
 
 def game_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per finished game: date, teams, winner, final score, plays,
+    overtime and season."""
     return scoring.game_summaries(_plays(spark, data_dir))
 
 
 def team_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games, wins, losses and points for and against per team and season."""
     return scoring.team_season_records(_plays(spark, data_dir))
 
 
 def team_margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares team ratings that best explain the final score margins."""
     return ratings.team_margin_ratings(_plays(spark, data_dir))
 
 
@@ -306,23 +375,29 @@ def team_margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary rows of the watched players."""
     ws = workspace(spark, data_dir)
     return payroll.salary_history(ws.salaries, ws.watch_names)
 
 
 def kicker_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total kicker salary, kicker rows and salary per row."""
     return payroll.kicker_payroll(workspace(spark, data_dir).salaries)
 
 
 def skill_position_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total salary, rows and salary per row of quarterbacks, running backs,
+    receivers and tight ends."""
     return payroll.skill_position_payroll(workspace(spark, data_dir).salaries)
 
 
 def payroll_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total salary, salaried rows and average salary per position."""
     return payroll.payroll_by_position(workspace(spark, data_dir).salaries)
 
 
 def salary_parse_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary lines that do not read cleanly, with their issues."""
     return salary_source.salary_parse_issues(workspace(spark, data_dir).salary_lines)
 
 
@@ -330,30 +405,39 @@ def salary_parse_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per file and reason, with their share of the file."""
     return quality.reject_report_by_file(_lines(spark, data_dir))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept line texts that occur more than once, with how many files hold
+    them."""
     return quality.repeated_lines(_lines(spark, data_dir))
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered again unchanged under another name, with their original."""
     return quality.resent_files(workspace(spark, data_dir).raw_lines)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games whose lines came in more than one delivery, with the delay."""
     return quality.late_arrivals(_lines(spark, data_dir))
 
 
 def clock_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays whose clock in the description disagrees with the clock fields."""
     return quality.clock_consistency(_plays(spark, data_dir))
 
 
 def unfinished_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games without a late-game play, which the plays table leaves out."""
     return quality.unfinished_games(_lines(spark, data_dir))
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, kept and rejected lines, games and lines in plays per source
+    file."""
     ws = workspace(spark, data_dir)
     return quality.file_inventory(ws.lines, ws.ingest.results)
 
@@ -373,16 +457,21 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fourth_down_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punts, field goals and attempts to convert on fourth down at each
+    distance up to 10 yards."""
     return passing.fourth_down_choices(_plays(spark, data_dir))
 
 
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games won by the team that trailed when the fourth quarter began."""
     return scoring.comeback_wins(_plays(spark, data_dir))
 
 
 def kicker_pressure_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kicker's make rate under pressure against their overall rate."""
     return kicking.kicker_pressure_splits(_fgs(spark, data_dir))
 
 
 def passer_interception_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes thrown, interceptions and interception rate per passer."""
     return passing.passer_interception_rates(_plays(spark, data_dir))
