@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from gridiron.plans.build import ingest
+from gridiron.plans.build import ingest, write_ingest
 from gridiron.plans.etl import published_plays, run_etl
 from gridiron.schemas import PLAYS_COLUMNS
 from gridiron.sources.plays_io import read_plays, write_plays
@@ -70,3 +70,20 @@ def test_run_etl_twice_same_table(spark, sf0001):
     assert quarantine.count() + len(first) <= raw.count()
     counts = spark.read.parquet(second_out.reject_counts_path)
     assert counts.agg(F.sum("n")).first()[0] == quarantine.count()
+    # The run's staging tables are gone; only the published folders remain.
+    assert sorted(os.listdir(out_dir)) == ["plays", "quarantine", "reject_counts", "salaries"]
+
+
+def test_written_ingest_equals_lazy_ingest(spark, data_root):
+    raw = lines_from_table(spark.read.parquet(os.path.join(data_root, "odd", "play_lines.parquet")))
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ingest")
+    written = write_ingest(raw, folder)
+    lazy = ingest(raw, persist=False)
+    for name in ["lines", "kept", "results", "plays"]:
+        got, expected = getattr(written, name), getattr(lazy, name)
+        assert sorted(got.columns) == sorted(expected.columns), name
+        columns = sorted(expected.columns)
+        assert rows_as_set(got, columns) == rows_as_set(expected, columns), name
+    assert rows_as_set(written.rejects()) == rows_as_set(lazy.rejects())
+    written.unpersist()
+    assert not os.path.exists(folder)
