@@ -475,3 +475,14 @@ def kicker_pressure_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def passer_interception_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes thrown, interceptions and interception rate per passer."""
     return passing.passer_interception_rates(_plays(spark, data_dir))
+
+
+def home_field_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of finished games won by the home team, and the average home
+    margin, per season."""
+    return scoring.home_field_advantage(_plays(spark, data_dir))
+
+
+def penalty_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of plays with a penalty per offense and season."""
+    return scoring.penalty_rates(_plays(spark, data_dir))

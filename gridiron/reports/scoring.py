@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import ratio
+
 TOUCHDOWN_PLAYS = ["RUN", "PASS", "SCRAMBLE"]
 
 
@@ -209,3 +211,39 @@ def comeback_wins(plays: DataFrame) -> DataFrame:
         .filter(F.col("trailing_team").isNotNull())
         .withColumn("comeback", F.col("winner") == F.col("trailing_team"))
     )
+
+
+def home_field_advantage(plays: DataFrame) -> DataFrame:
+    """``season, games, home_wins, home_win_rate, avg_home_margin``: how
+    often the home team won its finished games in each season, and by how
+    many points on average (home final score minus away final score)."""
+    margin = F.col("hometeamscore").cast("double") - F.col("awayteamscore").cast("double")
+    return (
+        _games(plays)
+        .groupBy("season")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            _count_if(F.col("winner") == F.col("hometeam")).alias("home_wins"),
+            F.avg(margin).alias("avg_home_margin"),
+        )
+        .select(
+            "season",
+            "games",
+            "home_wins",
+            ratio(F.col("home_wins"), F.col("games")).alias("home_win_rate"),
+            "avg_home_margin",
+        )
+    )
+
+
+def penalty_rates(plays: DataFrame) -> DataFrame:
+    """``offense, year, plays, penalties, penalty_rate``: plays with a
+    penalty among all plays of each offense and season; plays without an
+    offense code belong to no team.  By season, then highest rate."""
+    return (
+        plays.filter(F.col("offense").isNotNull() & (F.col("offense") != ""))
+        .groupBy("offense", "year")
+        .agg(F.count(F.lit(1)).alias("plays"), _count_if(F.col("penalty")).alias("penalties"))
+        .withColumn("penalty_rate", ratio(F.col("penalties"), F.col("plays")))
+        .orderBy("year", F.col("penalty_rate").desc(), "offense")
+    )

@@ -201,3 +201,27 @@ def test_passer_interception_rates(spark):
     rows += [play(playtype="PASS", qb="")] * 20 + [play(playtype="INTERCEPTION", qb=None)] * 20
     got = as_set(passing.passer_interception_rates(plays_df(spark, rows), min_attempts=10))
     assert got == [("Q.Arm", 10, 2, 0.2)]
+
+
+def test_home_field_advantage(spark):
+    rows = [play(game="20050911_TA@TB", winner="TB", hometeamscore=24, awayteamscore=17)] * 3
+    rows += [play(game="20050918_TC@TD", hometeam="TD", awayteam="TC", winner="TC",
+                  hometeamscore=10, awayteamscore=13)]
+    # A blank winner (defense code missing) is not a home win.
+    rows += [play(game="20050925_TE@TF", hometeam="TF", awayteam="TE", winner="",
+                  hometeamscore=3, awayteamscore=20)]
+    rows += [play(game="20060910_TA@TB", year=2006, winner="TB", hometeamscore=7, awayteamscore=0)]
+    got = as_set(scoring.home_field_advantage(plays_df(spark, rows)))
+    assert got == sorted([
+        (2005, 3, 1, pytest.approx(1 / 3), pytest.approx((7 - 3 - 17) / 3)),
+        (2006, 1, 1, 1.0, 7.0),
+    ], key=repr)
+
+
+def test_penalty_rates(spark):
+    rows = [play(offense="TA", penalty=True)] + [play(offense="TA")] * 3
+    rows += [play(offense="TB", penalty=None), play(offense="TB", year=2006, penalty=True)]
+    rows += [play(offense="", penalty=True), play(offense=None, penalty=True)]
+    got = scoring.penalty_rates(plays_df(spark, rows)).collect()
+    assert [tuple(r) for r in got] == [
+        ("TA", 2005, 4, 1, 0.25), ("TB", 2005, 1, 0, 0.0), ("TB", 2006, 1, 1, 1.0)]
