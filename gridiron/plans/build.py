@@ -13,6 +13,7 @@ optionally persisted, for a single job or a bounded batch.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -99,9 +100,10 @@ def ingest(raw: DataFrame, persist: bool = True) -> Ingest:
     return Ingest(lines=lines, kept=kept, results=results, plays=plays)
 
 
-def write_ingest(raw: DataFrame, folder: str) -> Ingest:
-    """Parses raw lines once and keeps the run as Parquet tables under
-    ``folder``, a new folder on storage every executor can reach.
+def write_ingest(raw: DataFrame, location: str) -> Ingest:
+    """Parses raw lines once and keeps the run as Parquet tables in a new,
+    uniquely named folder under ``location``, on storage every executor can
+    reach.  ``Ingest.unpersist`` removes that folder, and only that folder.
 
     ``lines`` holds every line with its parsed columns, ``kept`` the kept
     lines with ``playid``, ``results`` one row per game with a result, and
@@ -115,7 +117,7 @@ def write_ingest(raw: DataFrame, folder: str) -> Ingest:
     so reports on one play type skip the other row groups.
     """
     spark = raw.sparkSession
-    root = folder.rstrip("/")
+    root = f"{location.rstrip('/')}/ingest-{uuid.uuid4().hex}"
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{root}/{name}")

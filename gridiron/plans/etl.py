@@ -65,7 +65,7 @@ def run_etl(
         run = parsed if parsed is not None else write_ingest(raw_lines, staging)
         run.rejects().write.mode("overwrite").parquet(paths.quarantine_path)
         run.reject_counts().coalesce(1).write.mode("overwrite").parquet(paths.reject_counts_path)
-        write_plays(run.plays, paths.plays_path, "parquet")
+        write_plays(run.plays, paths.plays_path, "parquet", mode="overwrite")
         if salary_lines is not None:
             read_salaries(salary_lines).write.mode("overwrite").parquet(paths.salaries_path)
         else:

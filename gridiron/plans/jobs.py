@@ -85,7 +85,7 @@ def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table, written and read back:
     ``file_name, line_no, value, reason``."""
     path = work_dir(spark, "export_rejects")
-    workspace(spark, data_dir).ingest.rejects().write.mode("overwrite").parquet(path)
+    workspace(spark, data_dir).ingest.rejects().write.parquet(path)
     return spark.read.parquet(path)
 
 

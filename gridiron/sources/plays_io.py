@@ -44,8 +44,11 @@ TSV_READ_OPTIONS = {
 }
 
 
-def write_plays(plays: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Writes the plays table, replacing whatever was at ``path``.
+def write_plays(
+    plays: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists"
+) -> None:
+    """Writes the plays table to ``path``.  By default the path must not
+    exist yet; ``mode='overwrite'`` replaces an earlier table there.
 
     ``fmt='tsv'``: one line per play, 31 tab-separated columns in order,
     booleans as true/false.  ``fmt='parquet'``: partitioned by ``year``, a
@@ -53,9 +56,9 @@ def write_plays(plays: DataFrame, path: str, fmt: str = "parquet") -> None:
     """
     ordered = plays.select(*PLAYS_COLUMNS)
     if fmt == "tsv":
-        ordered.write.mode("overwrite").options(**TSV_WRITE_OPTIONS).csv(path)
+        ordered.write.mode(mode).options(**TSV_WRITE_OPTIONS).csv(path)
     elif fmt == "parquet":
-        ordered.write.mode("overwrite").partitionBy("year").parquet(path)
+        ordered.write.mode(mode).partitionBy("year").parquet(path)
     else:
         raise ValueError(f"unknown plays format: {fmt!r}")
 

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridiron.plans.build import ingest, write_ingest
@@ -25,7 +26,7 @@ def sample_plays(spark):
 
 def test_tsv_round_trip(spark):
     plays = sample_plays(spark)
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "plays")
     write_plays(plays, path, "tsv")
     back = read_plays(spark, path, "tsv")
     assert back.columns == PLAYS_COLUMNS
@@ -36,13 +37,16 @@ def test_tsv_round_trip(spark):
 
 def test_parquet_round_trip_partitioned(spark):
     plays = sample_plays(spark)
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "plays")
     write_plays(plays, path, "parquet")
     assert any(d.startswith("year=") for d in os.listdir(path))
     back = read_plays(spark, path, "parquet")
     assert back.columns == PLAYS_COLUMNS
     assert rows_as_set(back) == rows_as_set(plays)
-    write_plays(plays.limit(1), path, "parquet")
+    # An existing table is replaced only when asked to.
+    with pytest.raises(Exception):
+        write_plays(plays.limit(1), path, "parquet")
+    write_plays(plays.limit(1), path, "parquet", mode="overwrite")
     assert read_plays(spark, path, "parquet").count() == 1
 
 
@@ -76,8 +80,9 @@ def test_run_etl_twice_same_table(spark, sf0001):
 
 def test_written_ingest_equals_lazy_ingest(spark, data_root):
     raw = lines_from_table(spark.read.parquet(os.path.join(data_root, "odd", "play_lines.parquet")))
-    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ingest")
-    written = write_ingest(raw, folder)
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = write_ingest(raw, location)
+    assert len(os.listdir(location)) == 1
     lazy = ingest(raw, persist=False)
     for name in ["lines", "kept", "results", "plays"]:
         got, expected = getattr(written, name), getattr(lazy, name)
@@ -86,4 +91,4 @@ def test_written_ingest_equals_lazy_ingest(spark, data_root):
         assert rows_as_set(got, columns) == rows_as_set(expected, columns), name
     assert rows_as_set(written.rejects()) == rows_as_set(lazy.rejects())
     written.unpersist()
-    assert not os.path.exists(folder)
+    assert os.listdir(location) == []

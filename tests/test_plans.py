@@ -1,5 +1,6 @@
 """Physical plans: built-in functions only, pruned scans, pruned partitions."""
 
+import os
 import tempfile
 
 import pytest
@@ -21,7 +22,7 @@ def plan_of(df):
 @pytest.fixture(scope="module")
 def published(spark, sf0001):
     raw = lines_from_table(spark.read.parquet(f"{sf0001}/play_lines.parquet"))
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "plays")
     write_plays(ingest(raw, persist=False).plays, path, "parquet")
     return read_plays(spark, path, "parquet")
 
