@@ -449,9 +449,12 @@ REFRESH_BATCHES = 4
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the play-log files in delivery order, in four batches, into a
-    new state folder; returns the plays table after the last batch."""
+    new state folder whose game buckets are sized for the input; returns the
+    plays table after the last batch."""
     raw = workspace(spark, data_dir).raw_lines
-    state = incremental.RefreshState(work_dir(spark, "incremental_refresh"))
+    state = incremental.RefreshState(
+        work_dir(spark, "incremental_refresh"), buckets=incremental.buckets_for(raw.count())
+    )
     batches = incremental.arrival_batches(raw, REFRESH_BATCHES)
     return incremental.refresh_in_batches(spark, raw, state, batches)
 
