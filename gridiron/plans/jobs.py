@@ -489,3 +489,9 @@ def home_field_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalty_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of plays with a penalty per offense and season."""
     return scoring.penalty_rates(_plays(spark, data_dir))
+
+
+def kicker_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each busy kicker's field-goal attempts, makes and rate per distance
+    band."""
+    return kicking.kicker_distance_profile(_fgs(spark, data_dir))

@@ -12,7 +12,7 @@ was zero; the explicit ``keep`` filters below preserve that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import ratio
@@ -346,3 +346,26 @@ def kicker_pressure_splits(fgs: DataFrame, min_attempts: int = MIN_SPLIT_ATTEMPT
         )
         .orderBy(F.col("perc_diff").desc(), F.col("qb"))
     )
+
+
+def kicker_distance_profile(fgs: DataFrame, min_attempts: int = MIN_SPLIT_ATTEMPTS) -> DataFrame:
+    """``qb, band, attempts, made, rate``: each kicker's field goals per
+    distance band (the bands of ``fg_distance_bands``), for kickers with at
+    least ``min_attempts`` readable-distance kicks in all.  A kick without a
+    kicker name or a readable distance is left out.  By kicker, then band."""
+    per_band = (
+        fgs.filter(F.col("qb").isNotNull() & (F.col("qb") != ""))
+        .select("qb", distance_band().alias("band"), "isgoalgood")
+        .filter(F.col("band").isNotNull())
+        .groupBy("qb", "band")
+        .agg(F.count(F.lit(1)).alias("attempts"), _count_if(made()).alias("made"))
+    )
+    # At most eight aggregated rows per kicker meet in this window.
+    total = F.sum("attempts").over(Window.partitionBy("qb"))
+    return (
+        per_band.withColumn("_total", total)
+        .filter(F.col("_total") >= min_attempts)
+        .select("qb", "band", "attempts", "made",
+                ratio(F.col("made"), F.col("attempts")).alias("rate"))
+        .orderBy("qb", "band")
+    )

@@ -225,3 +225,17 @@ def test_penalty_rates(spark):
     got = scoring.penalty_rates(plays_df(spark, rows)).collect()
     assert [tuple(r) for r in got] == [
         ("TA", 2005, 4, 1, 0.25), ("TB", 2005, 1, 0, 0.0), ("TB", 2006, 1, 1, 1.0)]
+
+
+def test_kicker_distance_profile(spark):
+    rows = [kick(True, qb="K.Boot", kickdistance="20")] * 4
+    rows += [kick(False, qb="K.Boot", kickdistance="21"), kick(True, qb="K.Boot", kickdistance="61")]
+    rows += [kick(None, qb="K.Boot", kickdistance="45")]
+    # Unreadable distances and kicks without a name are left out.
+    rows += [kick(True, qb="K.Boot", kickdistance="")] * 5 + [kick(True, qb="", kickdistance="30")] * 9
+    # Too few readable kicks in all: no rows.
+    rows += [kick(True, qb="K.Rare", kickdistance="30")] * 6
+    got = kicking.kicker_distance_profile(plays_df(spark, rows), min_attempts=7).collect()
+    assert [tuple(r) for r in got] == [
+        ("K.Boot", "kick20", 4, 4, 1.0), ("K.Boot", "kick30", 1, 0, 0.0),
+        ("K.Boot", "kick45", 1, 0, 0.0), ("K.Boot", "kickp", 1, 1, 1.0)]
