@@ -24,8 +24,9 @@ from ..operators import games, ids, parse
 from ..schemas import PLAYS_COLUMNS
 from .files import Files
 
-# Per-line columns of the plays table (all but the id and the game result).
+# Columns of the plays table that carry the game's result.
 RESULT_COLUMNS = ["winner", "hometeamscore", "awayteamscore"]
+# Per-line columns of the plays table (all but the id and the game result).
 PLAY_LINE_COLUMNS = [c for c in PLAYS_COLUMNS if c not in ("playid", *RESULT_COLUMNS)]
 # Columns of kept lines that travel through the numbering shuffle.
 KEPT_COLUMNS = ["file_name", "line_no", "file_time", "offense_raw", *PLAY_LINE_COLUMNS]
