@@ -17,6 +17,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from .kicking import distance
 
 MODEL_DISTANCES = (15, 70)
+# Most teams whose ratings are solved together: a 4000 x 4000 matrix of
+# doubles is 128 MB on the driver.
+MAX_RATED_TEAMS = 4000
 
 RATING_SCHEMA = StructType(
     [
@@ -35,7 +38,7 @@ def _distinct_games(plays: DataFrame) -> DataFrame:
     )
 
 
-def team_margin_ratings(plays: DataFrame) -> DataFrame:
+def team_margin_ratings(plays: DataFrame, max_teams: int = MAX_RATED_TEAMS) -> DataFrame:
     """``team, rating, games``: least-squares ratings r minimising the sum
     over games of (home score - away score - (r_home - r_away))^2, with the
     ratings of each connected group of teams summing to 0.
@@ -44,7 +47,9 @@ def team_margin_ratings(plays: DataFrame) -> DataFrame:
     team-by-team matrix and two cells of the right-hand side, so the data
     collected is one row per pair of teams that met.  The minimum-norm
     solution of that system is orthogonal to the indicator vector of every
-    connected group, which is exactly the sum-to-zero condition.
+    connected group, which is exactly the sum-to-zero condition.  The team
+    count is checked on Spark before anything is collected; more than
+    ``max_teams`` teams raises ``ValueError``.
     """
     spark = plays.sparkSession
     games = _distinct_games(plays).withColumn(
@@ -70,6 +75,11 @@ def team_margin_ratings(plays: DataFrame) -> DataFrame:
         ).alias("r")
     ).groupBy("r.team").agg(F.sum("r.b").alias("b"), F.count(F.lit(1)).alias("games"))
 
+    n_teams = rhs.count()
+    if n_teams > max_teams:
+        raise ValueError(
+            f"{n_teams} teams to rate; at most {max_teams} are solved together"
+        )
     rhs_rows = rhs.collect()
     if not rhs_rows:
         return spark.createDataFrame([], RATING_SCHEMA)

@@ -77,6 +77,11 @@ def test_team_margin_ratings_minimise_squares(plays):
     assert abs(mine.sum()) < 1e-6  # one connected group of teams here
 
 
+def test_team_margin_ratings_refuse_too_many_teams(plays):
+    with pytest.raises(ValueError):
+        ratings.team_margin_ratings(plays, max_teams=1)
+
+
 def test_fg_success_model(plays):
     fgs = field_goals(plays)
     model = {r["distance"]: r["p_make"] for r in ratings.fg_success_model(fgs).collect()}
