@@ -495,3 +495,9 @@ def kicker_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each busy kicker's field-goal attempts, makes and rate per distance
     band."""
     return kicking.kicker_distance_profile(_fgs(spark, data_dir))
+
+
+def two_minute_passing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, completions, interceptions and completion rate per passer in
+    the last two minutes of each half."""
+    return passing.two_minute_passing(_plays(spark, data_dir))

@@ -187,3 +187,39 @@ def passer_interception_rates(
         .withColumn("int_rate", ratio(F.col("interceptions"), F.col("attempts")))
         .orderBy(F.col("int_rate").desc(), F.col("qb"))
     )
+
+
+MIN_TWO_MINUTE_ATTEMPTS = 10
+# Game minutes left during the last two minutes of each half: the second
+# quarter ends with 30 minutes left in the game, the fourth with none.
+TWO_MINUTE_WINDOWS = [(2, 30, 31), (4, 0, 1)]
+
+
+def two_minute_passing(plays: DataFrame, min_attempts: int = MIN_TWO_MINUTE_ATTEMPTS) -> DataFrame:
+    """``qb, attempts, completions, interceptions, comp_rate``: passing in the
+    last two minutes of each half (PASS and INTERCEPTION plays), per passer
+    with at least ``min_attempts`` such attempts; a play without a passer
+    name (NULL or '') belongs to nobody.  Best completion rate first, then
+    by name."""
+    in_window = F.lit(False)
+    for quarter, low, high in TWO_MINUTE_WINDOWS:
+        in_window = in_window | (
+            (F.col("quarter") == quarter) & F.col("gameminutes").between(low, high)
+        )
+    return (
+        plays.filter(
+            F.col("playtype").isin(*PASSING_PLAYS)
+            & F.col("qb").isNotNull()
+            & (F.col("qb") != "")
+            & F.coalesce(in_window, F.lit(False))
+        )
+        .groupBy("qb")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            _count_if((F.col("playtype") == "PASS") & ~F.col("incomplete")).alias("completions"),
+            F.count_if(F.col("playtype") == "INTERCEPTION").alias("interceptions"),
+        )
+        .filter(F.col("attempts") >= min_attempts)
+        .withColumn("comp_rate", ratio(F.col("completions"), F.col("attempts")))
+        .orderBy(F.col("comp_rate").desc(), F.col("qb"))
+    )

@@ -24,6 +24,7 @@ ORDERED = {
     "pressure_kicker_salaries": [("perc", DESC), ("att", DESC)],
     "salary_history": [("name", DESC), ("year", ASC)],
     "third_down_mix": [("yardstogo", ASC), ("percentage", ASC), ("playtype", ASC)],
+    "two_minute_passing": [("comp_rate", DESC), ("qb", ASC)],
 }
 
 

@@ -239,3 +239,20 @@ def test_kicker_distance_profile(spark):
     assert [tuple(r) for r in got] == [
         ("K.Boot", "kick20", 4, 4, 1.0), ("K.Boot", "kick30", 1, 0, 0.0),
         ("K.Boot", "kick45", 1, 0, 0.0), ("K.Boot", "kickp", 1, 1, 1.0)]
+
+
+def test_two_minute_passing(spark):
+    late_half = dict(quarter=2, gameminutes=31)
+    late_game = dict(quarter=4, gameminutes=0)
+    rows = [play(playtype="PASS", qb="Q.Arm", incomplete=False, **late_half)] * 3
+    rows += [play(playtype="PASS", qb="Q.Arm", incomplete=True, **late_game)]
+    rows += [play(playtype="INTERCEPTION", qb="Q.Arm", **late_game)]
+    # Outside the windows: 32 minutes left in the second quarter, 2 in the fourth.
+    rows += [play(playtype="PASS", qb="Q.Arm", quarter=2, gameminutes=32)] * 4
+    rows += [play(playtype="PASS", qb="Q.Arm", quarter=4, gameminutes=2)] * 4
+    # No passer name, no clock, or too few attempts: no row.
+    rows += [play(playtype="PASS", qb="", **late_game)] * 9
+    rows += [play(playtype="PASS", qb="Q.Arm", quarter=4, gameminutes=None)] * 2
+    rows += [play(playtype="PASS", qb="Q.Few", **late_game)] * 2
+    got = [tuple(r) for r in passing.two_minute_passing(plays_df(spark, rows), min_attempts=3).collect()]
+    assert got == [("Q.Arm", 5, 3, 1, 0.6)]
