@@ -501,3 +501,8 @@ def two_minute_passing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, completions, interceptions and completion rate per passer in
     the last two minutes of each half."""
     return passing.two_minute_passing(_plays(spark, data_dir))
+
+
+def defender_interceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interceptions per defender and season."""
+    return passing.defender_interceptions(_plays(spark, data_dir))

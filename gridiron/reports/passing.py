@@ -223,3 +223,20 @@ def two_minute_passing(plays: DataFrame, min_attempts: int = MIN_TWO_MINUTE_ATTE
         .withColumn("comp_rate", ratio(F.col("completions"), F.col("attempts")))
         .orderBy(F.col("comp_rate").desc(), F.col("qb"))
     )
+
+
+def defender_interceptions(plays: DataFrame) -> DataFrame:
+    """``defender, year, interceptions``: interceptions per defender (the
+    player named after 'INTERCEPTED by') and season; a play without a
+    defender name (NULL or '') belongs to nobody.  By season, then most
+    interceptions, then by name."""
+    return (
+        plays.filter(
+            (F.col("playtype") == "INTERCEPTION")
+            & F.col("defensiveplayer1").isNotNull()
+            & (F.col("defensiveplayer1") != "")
+        )
+        .groupBy(F.col("defensiveplayer1").alias("defender"), "year")
+        .agg(F.count(F.lit(1)).alias("interceptions"))
+        .orderBy("year", F.col("interceptions").desc(), "defender")
+    )

@@ -13,6 +13,7 @@ ASC, DESC = 1, -1
 ORDERED = {
     "best_pressure_kickers": [("perc", DESC), ("att", DESC)],
     "best_pressure_kickers_era": [("perc", DESC), ("att", DESC)],
+    "defender_interceptions": [("year", ASC), ("interceptions", DESC), ("defender", ASC)],
     "fourth_down_choices": [("yardstogo", ASC)],
     "kicker_careers": [("year", ASC), ("fgperc", DESC)],
     "kicker_distance_profile": [("qb", ASC), ("band", ASC)],

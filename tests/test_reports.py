@@ -256,3 +256,15 @@ def test_two_minute_passing(spark):
     rows += [play(playtype="PASS", qb="Q.Few", **late_game)] * 2
     got = [tuple(r) for r in passing.two_minute_passing(plays_df(spark, rows), min_attempts=3).collect()]
     assert got == [("Q.Arm", 5, 3, 1, 0.6)]
+
+
+def test_defender_interceptions(spark):
+    rows = [play(playtype="INTERCEPTION", defensiveplayer1="D.Hawk")] * 2
+    rows += [play(playtype="INTERCEPTION", defensiveplayer1="D.Ball", year=2006)]
+    rows += [play(playtype="INTERCEPTION", defensiveplayer1="A.Cover")] * 2
+    # Not an interception, or no defender named: not counted.
+    rows += [play(playtype="SACK", defensiveplayer1="D.Hawk")]
+    rows += [play(playtype="INTERCEPTION", defensiveplayer1="")] * 3
+    rows += [play(playtype="INTERCEPTION", defensiveplayer1=None)] * 3
+    got = [tuple(r) for r in passing.defender_interceptions(plays_df(spark, rows)).collect()]
+    assert got == [("A.Cover", 2005, 2), ("D.Hawk", 2005, 2), ("D.Ball", 2006, 1)]
