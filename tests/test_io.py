@@ -12,7 +12,7 @@ from gridiron.schemas import PLAYS_COLUMNS
 from gridiron.sources.plays_io import read_plays, write_plays
 from gridiron.sources.raw import lines_from_table, read_text_lines
 
-from helpers import line_a, raw_lines, rows_as_set
+from helpers import RAW_SCHEMA, line_a, raw_lines, rows_as_set
 
 
 def sample_plays(spark):
@@ -92,3 +92,10 @@ def test_written_ingest_equals_lazy_ingest(spark, data_root):
     assert rows_as_set(written.rejects()) == rows_as_set(lazy.rejects())
     written.unpersist()
     assert os.listdir(location) == []
+
+
+def test_written_ingest_of_no_lines(spark):
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    written = write_ingest(raw, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert [getattr(written, n).count() for n in ["lines", "kept", "results", "plays"]] == [0] * 4
+    assert written.plays.columns == PLAYS_COLUMNS
