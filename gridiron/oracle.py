@@ -3,11 +3,11 @@
 Each statement runs over the raw tables registered as views under their own
 names (``play_lines``, ``salary_lines``, ``watch_names``) and is written
 independently of the Spark plans: ``operators/lines.sql`` parses the raw
-lines with DuckDB's functions and the original, longer description patterns,
-``operators/plays.sql`` numbers plays and infers results with window
-functions, and each job's own SQL file (``<job>.sql`` beside the job's code)
-states its result the way the original analyses did, as joins of
-separately filtered counts.
+lines with DuckDB's functions and the longer, unsimplified description
+patterns, ``operators/plays.sql`` numbers plays and infers results with
+window functions, and each job's own SQL file (``<job>.sql`` beside the
+job's code) states its result as joins of separately filtered counts, a
+formulation independent of the single aggregates the jobs use.
 """
 
 from __future__ import annotations

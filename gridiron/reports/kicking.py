@@ -5,9 +5,9 @@ Shorthand: ``fgs`` are plays with ``playtype = 'FIELDGOAL'``; the margin is
 margin test); a *clutch* kick has a margin of -3 to -1; a *pressure* kick is
 clutch, in quarter 4, with 0 minutes left.
 
-Each report is one scan and one aggregate.  Where the original analyses
-joined separately filtered counts, a group vanished when any of its counts
-was zero; the explicit ``keep`` filters below preserve that.
+Each report is one scan and one aggregate.  A report whose groups need
+each of their counts to be non-zero says so with an explicit ``keep``
+filter, as if the counts were joined from separately filtered scans.
 """
 
 from __future__ import annotations
