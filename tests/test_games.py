@@ -1,6 +1,8 @@
 """Last play, inferred results and play ids on games made up for the test."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,25 @@ def test_dense_number_matches_row_number(spark):
         "n", F.row_number().over(Window.partitionBy("grp").orderBy("file", "pos")) - 1)
     assert sorted(got.select("file", "pos", "n").collect()) == sorted(
         expected.select("file", "pos", "n").collect())
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from(["x", "y", None]),
+                          st.one_of(st.none(), st.integers(0, 40))), max_size=40))
+def test_dense_number_property(spark, rows):
+    # Random groups with NULLs and repeated positions, over chunks of 4.
+    df = spark.createDataFrame(rows, "grp string, file string, pos long")
+    got = dense_number(df, ["grp"], ["file"], "pos", "n", chunk_bits=2).collect()
+    assert len(got) == len(rows)
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r["grp"], []).append(r)
+    for members in by_group.values():
+        assert sorted(r["n"] for r in members) == list(range(len(members)))
+
+        def order(r):
+            return (r["file"] is not None, r["file"] or "",
+                    r["pos"] is not None, r["pos"] if r["pos"] is not None else 0)
+
+        ranked = sorted(members, key=lambda r: r["n"])
+        assert [order(r) for r in ranked] == sorted(order(r) for r in members)
