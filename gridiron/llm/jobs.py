@@ -14,11 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from ..plans.workspace import table_path, work_dir
-from . import bpe, decontaminate, near_dedup, quality_rules, sharding, token_files, url_filter
+from . import bpe, decontaminate, line_dedup, near_dedup, quality_rules, sharding, substring_dedup, token_files, toxicity, url_filter
 
 SHARDS = 24
+# From this score on a document is called toxic.
+TOXIC_SCORE = 0.7
 # Written after each document in token files.
 END_ID = 2
 URL_RULES = (
@@ -65,13 +68,14 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded to byte-level tokens and decoded again: the number
     of tokens, and digests of the ids and of the decoded text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return token_digests(docs, _tokenizer("byte_bpe_50k.json"))
+    return token_digests(docs)
 
 
-def token_digests(docs: DataFrame, path: str) -> DataFrame:
+def token_digests(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
     """``docs`` without their text, with ``n_tokens``, ``ids_sha256`` and
-    ``decoded_sha256``; ids and text stay within the task that made them."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(bpe.load(path))
+    ``decoded_sha256``.  Ids leave the task that made them only if ``keep_ids``
+    asks for ``token_ids``."""
+    tokenizer = docs.sparkSession.sparkContext.broadcast(bpe.load(_tokenizer("byte_bpe_50k.json")))
     kept = docs.drop("token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
     names = [c for c in kept.columns if c != "text"]
 
@@ -86,12 +90,13 @@ def token_digests(docs: DataFrame, path: str) -> DataFrame:
                 for column in (joined, batch.column("text"))
             ]
             counts = pc.cast(pc.list_value_length(ids), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, names), counts, *sha], [*names, "n_tokens", "ids_sha256", "decoded_sha256"]
-            )
+            columns = [*map(batch.column, names), counts, *sha, *[ids] * keep_ids]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    schema = kept.drop("text").schema.add("n_tokens", "long").add("ids_sha256", "string")
-    return kept.mapInArrow(digest, schema.add("decoded_sha256", "string"))
+    schema = kept.drop("text").schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    if keep_ids:
+        schema = schema.add("token_ids", ArrayType(IntegerType()))
+    return kept.mapInArrow(digest, schema)
 
 
 def shard_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +140,32 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     four words, and whether it is the one that is kept."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return near_dedup.near_duplicates(docs, shingle_words=4, percent=80)
+
+
+def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without passages of an earlier document, with the
+    indexes of the removed lines."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, with the places of toxic words.  A third
+    of all documents, picked by id, is held out: their labels are never used."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    tagger = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_documents(docs, tagger)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
+def long_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that are left without passages of fifty words or
+    more that an earlier document has, as counts and a digest."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs).drop("kept_text")

@@ -69,6 +69,11 @@ def _run_names(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def name_runs(names: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A name for each run ``names[first:end]`` of names."""
+    return _run_names(names, first, end, _WORD_BASE)
+
+
 @dataclass
 class Words:
     """The words of a column of texts, in order."""
@@ -99,6 +104,10 @@ class Words:
         at = np.arange(n)
         return _run_names(self.name, at, at + k, _CHECK_BASE if check else _WORD_BASE)
 
+    def stems(self, size: int) -> np.ndarray:
+        """Names of the first ``size`` bytes of each word."""
+        return _run_names(_BYTE_VALUE[self.data], self.start, np.minimum(self.start + size, self.end), _BYTE_BASE)
+
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts and the offset of each; a null text is empty."""
