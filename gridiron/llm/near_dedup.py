@@ -83,13 +83,15 @@ def _bands(nodes: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = _matrix(batch.column("signature")).astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
-            bucket = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
+            band = np.broadcast_to(np.arange(BANDS), values.shape[:2])
+            bucket = band.astype(np.uint64)
             for k in range(BAND_ROWS):
                 bucket = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
             ids = np.repeat(np.asarray(batch.column("node")), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.ravel().view(np.int64)), pa.array(ids)], ["bucket", "node"])
+            columns = [bucket.ravel().view(np.int64), band.ravel(), ids]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "band", "node"])
 
-    return nodes.select("node", "signature").mapInArrow(cut, "bucket long, node long")
+    return nodes.select("node", "signature").mapInArrow(cut, "bucket long, band long, node long")
 
 
 def _matrix(signatures: pa.Array) -> np.ndarray:
@@ -133,6 +135,11 @@ def _check_signatures(pairs: DataFrame, nodes: DataFrame, least: list[int]) -> D
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "sa", "sb").mapInArrow(check, "a long, b long")
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return common > 0 and 100 * common >= percent * (len(x) + len(y) - common)
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
 
@@ -142,53 +149,65 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             for side in ("ta", "tb"):
                 text, names = shingle_sets(find_words(batch.column(side), SPACED, lower=True), size)
                 sets.append(np.split(names, np.searchsorted(text, np.arange(1, batch.num_rows))))
-            same = []
-            for k, (x, y) in enumerate(zip(*sets, strict=True)):
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                if common and 100 * common >= percent * (len(x) + len(y) - common):
-                    same.append(k)
+            same = [k for k, (x, y) in enumerate(zip(*sets, strict=True)) if _similar(x, y, percent)]
             yield batch.select(["a", "b"]).take(pa.array(same, pa.int64()))
 
     sides = [texts.select(F.col("node").alias(x), F.col("text").alias(f"t{x}")) for x in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "ta", "tb").mapInArrow(confirm, "a long, b long")
 
 
-def _pairs_between_components(members: DataFrame, nodes: DataFrame, least: list[int]) -> DataFrame:
-    """Plausible pairs of each bucket whose nodes are in different components.
+def _links_between_components(
+    members: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int, least: list[int]
+) -> DataFrame:
+    """Links (a, b) between nodes of one bucket that are in different components.
 
-    ``members``: bucket, node, component.  Nodes outside a bucket's largest
-    component are compared with the whole bucket, in blocks of bounded size.
+    ``members``: bucket, band, node, component.  Nodes outside a bucket's largest
+    component are compared with the whole bucket, in blocks of bounded size.  A
+    block returns only links that join components not yet joined in it.
     """
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("k"))
-    mixed = parts.groupBy("bucket").agg(
-        F.sum("k").alias("n"), F.max(F.struct("k", "component")).alias("top")
-    ).where(F.col("n") > F.col("top")["k"])
-    wide = F.ceil(F.col("n") / BLOCK)
-    tall = F.ceil((F.col("n") - F.col("top")["k"]) / BLOCK)
-    held = members.join(mixed, "bucket").join(nodes.select("node", "signature"), "node").withColumns(
-        {"outer": F.col("component") != F.col("top")["component"], "wide": wide, "tall": tall}
-    )
-    column, row = F.pmod(F.xxhash64("node"), "wide"), F.pmod(F.xxhash64("node"), "tall")
-    kept = ["bucket", "node", "component", "outer", "signature"]
-    blocks = held.select(*kept, F.lit(False).alias("asks"), column.alias("x"), F.explode(F.sequence(F.lit(0), F.col("tall") - 1)).alias("y")).union(
-        held.where("outer").select(*kept, F.lit(True), F.explode(F.sequence(F.lit(0), F.col("wide") - 1)), row)
+    mixed = parts.groupBy("bucket").agg(F.sum("k").alias("n"), F.max(F.struct("k", "component")).alias("top"))
+    mixed = mixed.where(F.col("n") > F.col("top")["k"])
+    held = members.join(mixed, "bucket").join(nodes, "node").join(texts, "node")
+    outer = F.col("component") != F.col("top")["component"]
+    wide, tall = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("top")["k"]) / BLOCK)
+    held = held.withColumns({"outer": outer, "wide": wide, "tall": tall})
+    column, row = (F.pmod(F.xxhash64("node"), side) for side in ("wide", "tall"))
+    every_row, every_column = (F.explode(F.sequence(F.lit(0), F.col(side) - 1)) for side in ("tall", "wide"))
+    kept = ["bucket", "band", "node", "component", "outer", "signature", "text"]
+    blocks = held.select(*kept, F.lit(False).alias("asks"), column.alias("x"), every_row.alias("y")).union(
+        held.where("outer").select(*kept, F.lit(True), every_column, row)
     )
 
     def compare(group: pa.Table) -> pa.Table:
-        asks = group.column("asks").to_numpy()
-        node, component = group.column("node").to_numpy(), group.column("component").to_numpy()
-        outer, signature = group.column("outer").to_numpy(), _matrix(group.column("signature"))
-        other = np.flatnonzero(~asks)
-        found: list[np.ndarray] = []
+        asks, node, component, outer = (group.column(c).to_numpy() for c in ("asks", "node", "component", "outer"))
+        signature, band = _matrix(group.column("signature")), group.column("band")[0].as_py()
+        text, names = shingle_sets(find_words(group.column("text"), SPACED, lower=True), size)
+        sets = np.split(names, np.searchsorted(text, np.arange(1, len(node))))
+        joined: dict[int, int] = {}
+
+        def root(c: int) -> int:
+            while c in joined:
+                c = joined[c]
+            return c
+
+        other, links = np.flatnonzero(~asks), []
         for u in np.flatnonzero(asks):
-            # Two nodes that both ask meet twice; the smaller one keeps the pair.
+            # Two nodes that both ask meet twice; the smaller one compares them.
             v = other[(component[other] != component[u]) & (~outer[other] | (node[other] > node[u]))]
             v = v[_plausible(np.broadcast_to(signature[u], (len(v), HASHES)), signature[v], least)]
-            found.append(np.column_stack([np.full(len(v), node[u]), node[v]]))
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-        return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+            same = signature[v] == signature[u]
+            # A pair that shares several bands is compared in the first of them.
+            v, same = (x[same.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == band] for x in (v, same))
+            for k in v[np.argsort(-same.sum(axis=1), kind="stable")]:
+                here, there = root(component[u]), root(component[k])
+                if here != there and _similar(sets[u], sets[k], percent):
+                    joined[here] = there
+                    links.append((node[u], node[k]))
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
-    return blocks.groupBy("bucket", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+    return blocks.groupBy("bucket", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,7 +233,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = copies.where("signature IS NOT NULL").select("node", "signature")
     bands = _bands(nodes)
     shared = bands.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = stage(bands.join(shared, "bucket").select("bucket", "node", "first"), "bands")
+    members = stage(bands.join(shared, "bucket").select("bucket", "band", "node", "first"), "bands")
 
     wanted = members.select(F.col("node").alias("id")).distinct()
     some = texts.join(wanted, "id").select(F.col("id").alias("node"), "text").distinct()
@@ -224,9 +243,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     found = connected_components(links)
     own = F.coalesce("component", "node")
-    placed = members.select("bucket", "node").join(found, "node", "left").withColumn("component", own)
-    between = stage(_pairs_between_components(placed, nodes, least), "pairs")
-    more = _confirm(between, some, shingle_words, percent)
+    placed = members.select("bucket", "band", "node").join(found, "node", "left").withColumn("component", own)
+    more = _links_between_components(placed, nodes, some, shingle_words, percent, least)
     same_id = copies.where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
     found = connected_components(links.union(more).union(same_id))
 
