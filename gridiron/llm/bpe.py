@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
+from .staging import schema_of
 from .words import slices
 
 # The words that byte-level vocabularies are merged within.
@@ -188,7 +189,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` with ``token_ids`` in place of ``text``; none for a null text."""
     tokenizer = docs.sparkSession.sparkContext.broadcast(load(path))
     kept = docs.drop("token_ids")
-    schema = kept.drop("text").schema.add("token_ids", ArrayType(IntegerType()))
+    schema = schema_of(kept.drop("text")).add("token_ids", ArrayType(IntegerType()))
     return kept.mapInArrow(lambda batches: encode_batches(batches, BytePairEncoder(tokenizer.value)), schema)
 
 
@@ -197,5 +198,5 @@ def decode(tokens: DataFrame, path: str) -> DataFrame:
     tokenizer = tokens.sparkSession.sparkContext.broadcast(load(path))
     kept = tokens.drop("text")
     return kept.mapInArrow(
-        lambda batches: decode_batches(batches, BytePairEncoder(tokenizer.value)), kept.schema.add("text", "string")
+        lambda batches: decode_batches(batches, BytePairEncoder(tokenizer.value)), schema_of(kept).add("text", "string")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from .staging import stage
+from .staging import schema_of, stage
 from .words import ALPHANUMERIC, Words, find_words, slices
 
 WINDOW = 10
@@ -179,5 +179,5 @@ def _scan(docs: DataFrame, part: Benchmark, keep_text: bool) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, [*names, "n_words", "n_hit", "found_items", "_hits"])
 
-    schema = kept.schema.add("n_words", "long").add("n_hit", "long")
+    schema = schema_of(kept).add("n_words", "long").add("n_hit", "long")
     return docs.mapInArrow(scan, schema.add("found_items", ArrayType(StringType())).add("_hits", "binary"))

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from ..plans.workspace import table_path, work_dir
 from . import bpe, decontaminate, line_dedup, near_dedup, quality_rules, sharding, substring_dedup, token_files, toxicity, url_filter
+from .staging import schema_of
 
 SHARDS = 24
 # From this score on a document is called toxic.
@@ -93,7 +94,7 @@ def token_digests(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
             columns = [*map(batch.column, names), counts, *sha, *[ids] * keep_ids]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    schema = kept.drop("text").schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    schema = schema_of(kept.drop("text")).add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
     if keep_ids:
         schema = schema.add("token_ids", ArrayType(IntegerType()))
     return kept.mapInArrow(digest, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ..plans.workspace import work_dir
 
@@ -17,3 +18,8 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def schema_of(df: DataFrame) -> StructType:
+    """A copy of the schema: ``add`` would change the DataFrame's own."""
+    return StructType(list(df.schema))

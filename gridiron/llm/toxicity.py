@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from .staging import stage
+from .staging import schema_of, stage
 from .words import ALPHANUMERIC, Words, find_words, slices
 
 # Labelled documents of either kind that the model is fitted on, at most.
@@ -202,7 +202,7 @@ def score_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
     loaded = docs.sparkSession.sparkContext.broadcast(tagger)
     kept = docs.drop("score", "toxic_spans")
     names = [c for c in kept.columns if c != "text"]
-    schema = kept.drop("text").schema.add("score", DoubleType()).add("toxic_spans", ArrayType(SPAN))
+    schema = schema_of(kept.drop("text")).add("score", DoubleType()).add("toxic_spans", ArrayType(SPAN))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = loaded.value

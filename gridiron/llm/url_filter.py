@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .staging import stage
+from .staging import schema_of, stage
 from .words import mix
 
 # Keys are split by hash into segments of about this many, each with a cascade.
@@ -139,7 +139,7 @@ def mark_listed(rows: DataFrame, key: str, cascade: DataFrame, segments: int) ->
     """
     a, b = _hashes(F.col(key))
     hashed = rows.withColumns({"_a": a, "_b": b})
-    schema = rows.schema.add("listed", "boolean")
+    schema = schema_of(rows).add("listed", "boolean")
     parts = []
     for first in range(0, segments, SEGMENTS_PER_PASS):
         here = F.col("segment").between(first, first + SEGMENTS_PER_PASS - 1)
