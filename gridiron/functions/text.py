@@ -1,7 +1,8 @@
 """Text patterns and column helpers used to read play descriptions.
 
 Spark evaluates these patterns with ``java.util.regex``: matching is
-case-sensitive, ``\\s`` is ASCII whitespace and ``.`` stops at line breaks.
+case-sensitive and ``\\s`` is ASCII whitespace.  A description is matched as a
+whole, so ``.`` also stands for a line break.
 """
 
 from __future__ import annotations
@@ -9,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Put before a pattern, lets ``.`` match every character.
+ANY_TEXT = "(?s)"
+
 # Name shapes found in descriptions.  Each run of ASCII letters may be empty.
 #   NAME:    letters, optional dot, optional one whitespace, letters
 #   DOTTED:  as NAME, with the dot required
@@ -71,7 +75,7 @@ def float_field(c: Column) -> Column:
 
 def extract(c: Column, pattern: str, group: int = 1) -> Column:
     """Group of the leftmost match of ``pattern``; '' when it does not match."""
-    return F.regexp_extract(c, pattern, group)
+    return F.regexp_extract(c, ANY_TEXT + pattern, group)
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -84,8 +88,8 @@ def matches_rule(c: Column, needle: str | None, pattern: str | None) -> Column:
     if pattern is None:
         return c.contains(needle)
     if needle is None:
-        return c.rlike(pattern)
-    return c.contains(needle) & c.rlike(pattern)
+        return c.rlike(ANY_TEXT + pattern)
+    return c.contains(needle) & c.rlike(ANY_TEXT + pattern)
 
 
 def as_int(c: Column) -> Column:

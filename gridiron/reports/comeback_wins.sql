@@ -12,8 +12,7 @@ scores AS (
            CASE WHEN f.offense = f.hometeam THEN f.defensescore ELSE f.offensescore END AS away_score
     FROM firsts f JOIN games g ON g.game = f.game WHERE f.pos = 1
 )
-SELECT game, season,
-       CASE WHEN home_score < away_score THEN hometeam ELSE awayteam END AS trailing_team,
-       CAST(abs(home_score - away_score) AS BIGINT) AS deficit, winner,
-       winner = CASE WHEN home_score < away_score THEN hometeam ELSE awayteam END AS comeback
-FROM scores WHERE home_score <> away_score
+SELECT game, season, winner AS trailing_team,
+       CAST(abs(home_score - away_score) AS BIGINT) AS deficit, winner
+FROM scores
+WHERE (home_score < away_score AND winner = hometeam) OR (away_score < home_score AND winner = awayteam)

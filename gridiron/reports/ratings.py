@@ -107,7 +107,7 @@ def fg_success_model(fgs: DataFrame) -> DataFrame:
     (decreasing isotonic) regression of the make rate is fitted to those
     counts with Spark ML.  That fit is the maximum-likelihood make rate under
     the constraint that longer kicks are never easier, so its log loss is at
-    most that of the constant rate.
+    most that of the constant rate.  Without a readable kick there are no rows.
     """
     spark = fgs.sparkSession
     per_distance = (
@@ -121,6 +121,8 @@ def fg_success_model(fgs: DataFrame) -> DataFrame:
             F.col("n").cast("double").alias("w"),
         )
     )
+    if per_distance.isEmpty():
+        return spark.createDataFrame([], "distance int, p_make double")
     features = VectorAssembler(inputCols=["d"], outputCol="features")
     model = IsotonicRegression(
         isotonic=False, featuresCol="features", labelCol="rate", weightCol="w"

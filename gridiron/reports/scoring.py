@@ -170,7 +170,7 @@ def team_season_records(plays: DataFrame) -> DataFrame:
 
 def comeback_wins(plays: DataFrame) -> DataFrame:
     """Games won by the team that trailed when the fourth quarter began:
-    ``game, season, trailing_team, deficit, winner, comeback``.
+    ``game, season, trailing_team, deficit, winner``.
 
     The score entering the fourth quarter is read from the game's first
     fourth-quarter play with both scores (most time left, then lowest play
@@ -208,8 +208,7 @@ def comeback_wins(plays: DataFrame) -> DataFrame:
     deficit = F.abs(home_score.cast("long") - away_score.cast("long"))
     return (
         firsts.select("game", "season", trailing.alias("trailing_team"), deficit.alias("deficit"), "winner")
-        .filter(F.col("trailing_team").isNotNull())
-        .withColumn("comeback", F.col("winner") == F.col("trailing_team"))
+        .filter(F.col("winner") == F.col("trailing_team"))
     )
 
 

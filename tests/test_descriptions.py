@@ -89,3 +89,10 @@ def test_whitespace_and_long_text(spark):
     assert row["rule"] == 1
     assert row["qb"] == "Q.Arm"
     assert row["reason"] == "bad_width"  # a tab in a kept field
+
+
+def test_line_breaks_inside_a_description_are_text(spark):
+    # Made-up descriptions with line breaks of several kinds.
+    rows = [(f"A.Arm pass{b}short incomplete",) for b in ("\r", "\n", "\x85", " ")]
+    parsed = parse.classify_plays(spark.createDataFrame(rows, "playdesc string"))
+    assert {(r["rule"], r["playtype"]) for r in parsed.collect()} == {(1, "PASS")}

@@ -102,3 +102,9 @@ def test_fg_success_model(plays):
 
     in_range = [(d, g) for d, g in kicks if 15 <= d <= 70]
     assert sum(loss(p(d), g) for d, g in in_range) <= sum(loss(rate, g) for d, g in in_range)
+
+
+def test_fg_success_model_without_kicks(plays):
+    model = ratings.fg_success_model(field_goals(plays).limit(0))
+    assert model.columns == ["distance", "p_make"]
+    assert model.count() == 0

@@ -22,7 +22,6 @@ ORDERED = {
     "passer_interception_rates": [("int_rate", DESC), ("qb", ASC)],
     "payroll_by_position": [("salperpos", DESC)],
     "penalty_rates": [("year", ASC), ("penalty_rate", DESC), ("offense", ASC)],
-    "pressure_kicker_salaries": [("perc", DESC), ("att", DESC)],
     "salary_history": [("name", DESC), ("year", ASC)],
     "third_down_mix": [("yardstogo", ASC), ("percentage", ASC), ("playtype", ASC)],
     "two_minute_passing": [("comp_rate", DESC), ("qb", ASC)],

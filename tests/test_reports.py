@@ -163,7 +163,8 @@ def test_fourth_down_choices(spark):
 
 
 def test_comeback_wins(spark):
-    # Home trails 7-10 entering the fourth quarter and wins; the second game is level.
+    # Home trails 7-10 entering the fourth quarter and wins; the second game is
+    # level then, and the third is won by the team that led.
     rows = [play(game="g1", quarter=3, gameminutes=20, offense="TB", offensescore=7, defensescore=3,
                  winner="TB", year=2004),
             play(game="g1", quarter=4, gameminutes=15, gameseconds=0, offense="TA",
@@ -171,9 +172,11 @@ def test_comeback_wins(spark):
             play(game="g1", quarter=4, gameminutes=2, offense="TB", offensescore=7,
                  defensescore=10, winner="TB", year=2005),
             play(game="g2", quarter=4, gameminutes=15, offense="TA", offensescore=3,
+                 defensescore=3, winner="TA"),
+            play(game="g3", quarter=4, gameminutes=15, offense="TA", offensescore=9,
                  defensescore=3, winner="TA")]
     got = [tuple(r) for r in scoring.comeback_wins(plays_df(spark, rows)).collect()]
-    assert got == [("g1", 2005, "TB", 3, "TB", True)]
+    assert got == [("g1", 2005, "TB", 3, "TB")]
 
 
 def test_kicker_pressure_splits(spark):
