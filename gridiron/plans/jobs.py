@@ -61,9 +61,7 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh into a new folder under the checkpoint location; returns
     the published plays table."""
     ws = workspace(spark, data_dir)
-    out = etl.run_etl(
-        spark, ws.raw_lines, ws.salary_lines, work_dir(spark, "run_etl"), parsed=ws.ingest
-    )
+    out = etl.run_etl(spark, ws.raw_lines, ws.salary_lines, work_dir(spark, "run_etl"))
     return etl.published_plays(spark, out)
 
 

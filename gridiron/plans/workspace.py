@@ -20,6 +20,7 @@ from ..operators.games import field_goals
 from ..sources.raw import lines_from_table
 from ..sources.salaries import read_salaries
 from .build import Ingest, write_ingest
+from .files import Files
 
 PLAY_LINES = "play_lines"
 SALARY_LINES = "salary_lines"
@@ -74,12 +75,14 @@ class Workspace:
 
 
 _lock = threading.Lock()
-_workspaces: dict[tuple[str, str], Workspace] = {}
+_workspaces: dict[tuple, Workspace] = {}
 
 
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """The shared ``Workspace`` of ``data_dir`` in this Spark application."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The shared ``Workspace`` of ``data_dir`` in this Spark application, for
+    its play-log files as they are now: new or changed files get a new one."""
+    stamps = Files(spark).stamps(table_path(data_dir, PLAY_LINES))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), stamps)
     with _lock:
         ws = _workspaces.get(key)
         if ws is None:

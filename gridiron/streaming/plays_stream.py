@@ -8,8 +8,8 @@ with the first unread file.
 
 * ``start_plays_stream`` merges every micro-batch into the incremental
   tables of ``gridiron.plans.incremental`` through ``foreachBatch``.  The
-  merge is idempotent per batch id, so a micro-batch replayed after a failure
-  gives the same tables: exactly-once results on an at-least-once sink.
+  merge skips files it has merged before, so a micro-batch replayed after a
+  failure gives the same tables: exactly-once results on an at-least-once sink.
   Results of games reported earlier are corrected when late lines arrive.
   A live field-goal board is kept from field-goal counts per plays
   partition (file prefix and game bucket): a micro-batch recounts only the
@@ -37,6 +37,7 @@ from ..functions.numbering import dense_number
 from ..operators import parse
 from ..operators.games import field_goals
 from ..plans import incremental
+from ..plans.files import Files
 from ..functions.text import ratio
 
 RAW_LINE_SCHEMA = StructType(
@@ -48,11 +49,12 @@ RAW_LINE_SCHEMA = StructType(
     ]
 )
 
-BOARD = "fg_board"
 COUNTS = "fg_counts"
+COUNT_KEYS = [incremental.VERSION, *incremental.PARTITIONS]
 
 COUNTS_SCHEMA = StructType(
     [
+        StructField(incremental.VERSION, StringType(), True),
         StructField(incremental.PREFIX, StringType(), True),
         StructField(incremental.BUCKET, IntegerType(), True),
         StructField("quarter", IntegerType(), True),
@@ -96,36 +98,46 @@ def number_text_batch(batch: DataFrame) -> DataFrame:
     )
 
 
-def board_path(state: incremental.RefreshState) -> str:
-    return state.path(BOARD)
-
-
-def counts_path(state: incremental.RefreshState) -> str:
-    return state.path(COUNTS)
-
-
-def fg_counts(
-    spark: SparkSession, plays: DataFrame, partitions: list[tuple[str, int]]
-) -> DataFrame:
-    """Field-goal attempts and makes per plays partition and quarter, plus
-    an empty row (NULL quarter) for every partition in ``partitions``, so a
-    partition left without field goals still replaces its old counts."""
-    counted = (
+def _live_counts(spark: SparkSession, state: incremental.RefreshState) -> DataFrame:
+    # A version of a partition never changes, so counting it twice after a stop
+    # gives equal rows, which distinct() merges.
+    if not Files(spark).exists(state.path(COUNTS)):
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    live = incremental.live_partitions(spark, state).filter(F.col("table") == "plays")
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(state.path(COUNTS)).distinct()
+    return counts.join(live.select(*COUNT_KEYS), COUNT_KEYS, "left_semi")
+
+
+def update_counts(spark: SparkSession, state: incremental.RefreshState) -> None:
+    """Counts the field goals of every current plays partition that has no
+    counts yet: attempts and makes per quarter, and a row with a NULL quarter
+    that marks the partition as counted."""
+    live = incremental.live_partitions(spark, state)
+    counted = _live_counts(spark, state).select(*COUNT_KEYS)
+    missing = live.join(counted, COUNT_KEYS, "left_anti").filter(F.col("table") == "plays")
+    plays = incremental.read_table(spark, state, "plays", missing)
+    counts = (
         field_goals(plays)
         .filter(F.col("quarter").isNotNull())
-        .groupBy(*incremental.PARTITIONS, "quarter")
+        .groupBy(*COUNT_KEYS, "quarter")
         .agg(
             F.count(F.lit(1)).alias("attmp"),
             F.count_if(F.coalesce(F.col("isgoalgood"), F.lit(False))).alias("nummade"),
         )
     )
-    empty = spark.createDataFrame([(p, b, None, 0, 0) for p, b in partitions], COUNTS_SCHEMA)
-    return counted.unionByName(empty)
+    marks = missing.select(
+        *COUNT_KEYS,
+        F.lit(None).cast("int").alias("quarter"),
+        F.lit(0).cast("long").alias("attmp"),
+        F.lit(0).cast("long").alias("nummade"),
+    )
+    # One file, so that it appears whole or not at all.
+    counts.unionByName(marks).coalesce(1).write.mode("append").parquet(state.path(COUNTS))
 
 
 def board_from_counts(counts: DataFrame) -> DataFrame:
     """``attmp, nummade, fgperc, quarter`` per quarter with a made kick,
-    summed over the per-prefix counts."""
+    summed over the counts per partition."""
     return (
         counts.filter(F.col("quarter").isNotNull())
         .groupBy("quarter")
@@ -139,17 +151,9 @@ def _merge_batch(state: incremental.RefreshState, fmt: str, board: bool):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         raw = number_text_batch(batch) if fmt == "text" else batch
-        merged = incremental.apply_batch(spark, state, raw, int(batch_id))
-        if board and merged is not None:
-            if merged.partitions:
-                plays = incremental.plays_of_partitions(spark, state, merged.partitions)
-                incremental.overwrite_plays_partitions(
-                    fg_counts(spark, plays, merged.partitions), counts_path(state)
-                )
-            counts = incremental.read_table(spark, counts_path(state), COUNTS_SCHEMA)
-            board_from_counts(counts).coalesce(1).write.mode("overwrite").parquet(
-                board_path(state)
-            )
+        incremental.apply_batch(spark, state, raw)
+        if board:
+            update_counts(spark, state)
 
     return merge
 
@@ -209,4 +213,5 @@ def start_reject_counts_stream(
 
 
 def read_board(spark: SparkSession, state: incremental.RefreshState) -> DataFrame:
-    return spark.read.parquet(board_path(state)).select("attmp", "nummade", "fgperc", "quarter")
+    """The field-goal board as of the last merged micro-batch."""
+    return board_from_counts(_live_counts(spark, state))

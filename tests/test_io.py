@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from gridiron.plans import jobs
 from gridiron.plans.build import ingest, write_ingest
 from gridiron.plans.etl import published_plays, run_etl
 from gridiron.schemas import PLAYS_COLUMNS
@@ -99,3 +100,17 @@ def test_written_ingest_of_no_lines(spark):
     written = write_ingest(raw, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert [getattr(written, n).count() for n in ["lines", "kept", "results", "plays"]] == [0] * 4
     assert written.plays.columns == PLAYS_COLUMNS
+
+
+def test_new_files_reach_the_refresh_and_the_reports(spark):
+    # Made-up play-log lines; the second file arrives between two runs.
+    data_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    kick = "(0:10) A.Kicker 30 yard field goal is GOOD."
+    for n, game in enumerate(["20050911_TA@TB", "20050918_TC@TD"], start=1):
+        raw = raw_lines(spark, [line_a(kick, game=game, quarter="4", minutes="0")], f"2005_{n}.csv")
+        raw.write.mode("append").parquet(f"{data_dir}/play_lines.parquet")
+        salaries = spark.createDataFrame([("s.csv", 1, "A.Kicker,K,TA,100,2005")],
+                                         "file_name string, line_no long, value string")
+        salaries.write.mode("overwrite").parquet(f"{data_dir}/salary_lines.parquet")
+        assert jobs.run_etl(spark, data_dir).count() == n
+        assert [r["attmp"] for r in jobs.fg_by_quarter(spark, data_dir).collect()] == [n]

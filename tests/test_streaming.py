@@ -38,6 +38,26 @@ def test_parquet_landing_with_restart(spark, sf0001):
     assert rows_as_set(board) == rows_as_set(expected.select(*board.columns))
 
 
+def test_new_stream_on_a_refreshed_state(spark, sf0001):
+    raw = _raw(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = incremental.RefreshState(f"{root}/state", buckets=1)
+    refreshed, streamed = incremental.arrival_batches(raw, 2)
+    incremental.refresh_in_batches(spark, raw, state, [refreshed])
+    delivery = raw.filter(F.col("file_name").isin(streamed))
+    delivery.select(*plays_stream.RAW_LINE_SCHEMA.fieldNames()).write.parquet(f"{root}/landing")
+    plays_stream.start_plays_stream(
+        spark, f"{root}/landing", state, f"{root}/checkpoint").awaitTermination()
+    full = ingest(raw, persist=False)
+    assert rows_as_set(incremental.current_plays(spark, state)) == rows_as_set(full.plays)
+    rejects = incremental.quarantined(spark, state).drop("batch")
+    assert rows_as_set(rejects) == rows_as_set(full.rejects())
+    assert incremental.ingested_files(spark, state).count() == len(refreshed) + len(streamed)
+    board = plays_stream.read_board(spark, state)
+    expected = fg_by_quarter(field_goals(full.plays))
+    assert rows_as_set(board) == rows_as_set(expected.select(*board.columns))
+
+
 def test_text_landing(spark, sf0001):
     raw = _raw(spark, sf0001)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
