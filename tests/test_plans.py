@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from gridiron.functions.numbering import dense_number
 from gridiron.operators.games import field_goals
 from gridiron.plans import jobs
 from gridiron.plans.build import ingest
@@ -54,3 +55,18 @@ def test_scans_read_only_needed_columns(published):
     schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "playdesc" not in schema and "offensescore" not in schema
     assert "PushedFilters: [IsNotNull(playtype), EqualTo(playtype,FIELDGOAL)" in plan
+
+
+def test_numbering_shuffles_rows_once(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.createDataFrame([("g", "f", 1, "text")], "grp string, file string, pos long, value string")
+        plan = plan_of(dense_number(rows, ["grp"], ["file"], "pos", "n"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # Counts per chunk, their running totals, and both sides of the join.
+    assert plan.count("Exchange hashpartitioning") == 4, plan
