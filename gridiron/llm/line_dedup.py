@@ -1,18 +1,16 @@
 """Removes passages of whole lines that an earlier document already has.
 
-Documents that overlap are found through the passages they share: from every
-line on, the shortest run of lines with enough words gets a name, and each name
-leads only to the first document that has it.  A passage which thousands of
-documents share so costs one pair for each of them, and needs no cut-off.  Each
-pair is aligned by patience diff, anchored in lines that are rare in both, and
-the aligned blocks go from the later document.
+A passage is a run of lines with enough words.  Every passage is made of short
+ones: those that have just enough words from one of its lines on, or up to one of
+them.  Each short passage has a name that depends on its lines alone, and the
+smallest id that has the name decides for all documents.  So a passage goes
+wherever it stands in the later document, in any order and however often, and one
+that thousands of documents share costs one row for each place.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,140 +21,75 @@ from .staging import stage
 from .words import SPACED, find_words, name_runs, slices
 
 LINE = np.arange(256) != 0x0A
-# A block of lines is removed only if it has so many words.
+# A passage is removed only if it has so many words.
 LEAST_WORDS = 8
 
-Match = tuple[int, int]
-
-
-def _anchors(a: Sequence[int], b: Sequence[int], a0: int, a1: int, b0: int, b1: int) -> list[Match]:
-    """Lines that occur once in either stretch, as the longest chain in the order of both."""
-    once_a, once_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-    place = {a[i]: i for i in range(a0, a1) if once_a[a[i]] == 1}
-    common = [(place[b[j]], j) for j in range(b0, b1) if once_b[b[j]] == 1 and b[j] in place]
-    piles: list[int] = []
-    tops: list[int] = []
-    back = []
-    for k, (i, _) in enumerate(common):
-        at = bisect_left(piles, i)
-        back.append(tops[at - 1] if at else -1)
-        piles[at : at + 1], tops[at : at + 1] = [i], [k]
-    chain, k = [], tops[-1] if tops else -1
-    while k >= 0:
-        chain.append(common[k])
-        k = back[k]
-    return chain[::-1]
-
-
-def patience_diff(a: Sequence[int], b: Sequence[int]) -> list[Match]:
-    """Aligned pairs of equal lines, ascending on both sides."""
-    found: list[Match] = []
-    todo = [(0, len(a), 0, len(b))]
-    while todo:
-        a0, a1, b0, b1 = todo.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            found.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            found.append((a1, b1))
-        if a0 < a1 and b0 < b1 and (chain := _anchors(a, b, a0, a1, b0, b1)):
-            found += chain
-            edges = [(a0 - 1, b0 - 1), *chain, (a1, b1)]
-            todo += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:])]
-    return sorted(found)
-
-
-def repeated_lines(a: Sequence[int], b: Sequence[int], words: Sequence[int]) -> list[int]:
-    """Lines of ``b`` in blocks that are aligned with ``a`` without a gap and
-    have LEAST_WORDS or more; ``words`` counts those of each line of ``b``."""
-    out: list[int] = []
-    block: list[Match] = []
-    for match in [*patience_diff(a, b), (-9, -9)]:
-        if block and match != (block[-1][0] + 1, block[-1][1] + 1):
-            lines = [j for _, j in block]
-            if sum(words[j] for j in lines) >= LEAST_WORDS:
-                out += lines
-            block = []
-        block.append(match)
-    return out
-
-
-def _line_lists(docs: DataFrame) -> DataFrame:
-    """For each document the names, indexes and word counts of its non-empty
-    lines, packed, and the names of its passages."""
+
+def short_passages(before: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of every run of lines that has LEAST_WORDS, but has
+    fewer without its last line or without its first.
+
+    ``before`` counts the words before each line, with the total as one more
+    entry; ``first`` and ``end`` bound the lines of each line's text.
+    """
+    line = np.arange(len(first))
+    stop = np.searchsorted(before, before[:-1] + LEAST_WORDS)
+    start = np.searchsorted(before, before[1:] - LEAST_WORDS, "right") - 1
+    onward, back = stop <= end, start >= first
+    runs = np.concatenate([np.stack([line, stop], 1)[onward], np.stack([start, line + 1], 1)[back]])
+    runs = np.unique(runs, axis=0)
+    return runs[:, 0], runs[:, 1]
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """The name of each short passage and the indexes of its lines, of which
+    those without words are left out."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines, words = find_words(batch.column("text"), LINE), find_words(batch.column("text"), SPACED)
-            breaks = np.flatnonzero(~LINE[lines.data])
-            text = lines.text_of_word()
-            index = np.searchsorted(breaks, lines.start) - np.searchsorted(breaks, lines.text_start[text])
             before = np.searchsorted(words.start, np.append(lines.start, len(lines.data)))
-            counts = np.diff(before)
-            # The passage from a line on ends where enough words have been seen.
-            last = np.searchsorted(before, before[:-1] + LEAST_WORDS)
-            fits = last <= lines.first[1:][text]
-            passages = name_runs(lines.name, np.flatnonzero(fits), last[fits])
-            owner = np.searchsorted(text[fits], np.arange(batch.num_rows + 1))
-            packed = [
-                pa.array([part.tobytes() for part in np.split(column, lines.first[1:-1])], pa.binary())
-                for column in (lines.name.view(np.int64), index.astype(np.int32), counts.astype(np.int32))
-            ]
-            named = pa.ListArray.from_arrays(pa.array(owner, pa.int32()), pa.array(passages.view(np.int64)))
+            full = np.flatnonzero(np.diff(before))
+            text = lines.text_of_word()[full]
+            breaks = np.flatnonzero(~LINE[lines.data])
+            index = np.searchsorted(breaks, lines.start[full]) - np.searchsorted(breaks, lines.text_start[text])
+            bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
+            start, end = short_passages(np.append(before[full], before[-1]), bounds[text], bounds[text + 1])
+            offsets = np.append(0, np.cumsum(end - start))
+            held = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)
+            owner = pa.array(text[start])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("_text"), *packed, named],
-                ["doc_id", "_text", "lines", "index", "words", "passages"],
+                [
+                    batch.column("doc_id").take(owner),
+                    batch.column("_text").take(owner),
+                    pa.array(name_runs(lines.name[full], start, end).view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(index[held], pa.int32())),
+                ],
+                ["doc_id", "_text", "passage", "lines"],
             )
 
-    schema = "doc_id {}, _text long, lines binary, index binary, words binary, passages array<long>"
+    schema = "doc_id {}, _text long, passage long, lines array<int>"
     return docs.mapInArrow(read, schema.format(docs.schema["doc_id"].dataType.simpleString()))
 
 
-def _align(pairs: DataFrame, id_type: str) -> DataFrame:
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gone = []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("earlier", "lines", "index", "words")), strict=True):
-                a, b = (np.frombuffer(x, np.int64).tolist() for x in row[:2])
-                index, words = (np.frombuffer(x, np.int32).tolist() for x in row[2:])
-                gone.append([index[j] for j in repeated_lines(a, b, words)])
-            columns = [batch.column("doc_id"), batch.column("_text"), pa.array(gone, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "_text", "gone"])
-
-    needed = pairs.select("doc_id", "_text", "earlier", "lines", "index", "words")
-    return needed.mapInArrow(align, f"doc_id {id_type}, _text long, gone array<int>")
-
-
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` freed of passages that a document with a smaller
     ``doc_id`` has, and with ``removed_lines``: the indexes of the removed lines,
     counted from 0, or an empty array.
 
-    The first document with a passage always keeps it.  Rows without an id or
-    with a null or empty text stay as they are; rows that share an id are not
-    compared with each other.  A column named ``removed_lines`` is replaced.
+    Every removed line stays in an earlier document.  Lines without words are
+    never removed, and passages run on across them.  Rows without an id or with a
+    null or empty text stay as they are; rows that share an id are not compared
+    with each other.  A column named ``removed_lines`` is replaced.
     """
     text_key = F.xxhash64("text").alias("_text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     known = docs.where("doc_id IS NOT NULL AND text <> ''").select("doc_id", text_key, "text")
-    lists = stage(_line_lists(known), "lines")
-    passages = lists.select("doc_id", "_text", F.explode(F.array_distinct("passages")).alias("passage"))
-    first = passages.groupBy("passage").agg(
-        F.min(F.struct("doc_id", "_text")).alias("first"), F.max("doc_id").alias("last")
-    )
-    shared = first.where(F.col("first")["doc_id"] < F.col("last"))
-    pairs = (
-        passages.join(shared, "passage")
-        .where(F.col("doc_id") > F.col("first")["doc_id"])
-        .select("doc_id", "_text", F.col("first")["doc_id"].alias("_id"), F.col("first")["_text"].alias("_t"))
-        .distinct()
-    )
-    held = lists.select("doc_id", "_text", "lines", "index", "words").dropDuplicates(["doc_id", "_text"])
-    earlier = held.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_t"), F.col("lines").alias("earlier"))
-    aligned = _align(pairs.join(held, ["doc_id", "_text"]).join(earlier, ["_id", "_t"]), id_type)
-    gone = aligned.where(F.size("gone") > 0).groupBy("doc_id", "_text").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("gone")))).alias("removed_lines")
+    passages = stage(_passages(known), "passages")
+    holders = passages.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Read from files, so that the join can split the rows of a common passage.
+    shared = stage(holders.where("first < last").select("passage", "first"), "shared-passages")
+    gone = passages.join(shared, "passage").where("doc_id > first").groupBy("doc_id", "_text").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("removed_lines")
     )
     gone = stage(gone, "repeated-lines")
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i))

@@ -144,10 +144,38 @@ def test_quality_limits_follow_the_source(spark):
     assert rejected == {200}
 
 
-def test_patience_diff_aligns_equal_lines():
-    assert line_dedup.patience_diff([1, 2, 3, 4], [1, 9, 3, 4]) == [(0, 0), (2, 2), (3, 3)]
-    assert line_dedup.patience_diff([5, 1, 2, 6], [7, 1, 2, 8, 8]) == [(1, 1), (2, 2)]
-    assert line_dedup.patience_diff([], [1]) == []
+@pytest.mark.parametrize(
+    ("earlier", "later", "removed"),
+    [
+        ([1, 2, 3, 4], [1, 9, 3, 4], [0, 2, 3]),
+        ([5, 1, 2, 6], [7, 1, 2, 8, 8], [1, 2]),
+        ([], [1], []),
+        ([1, 2, 3], [3, 9, 1, 2], [0, 2, 3]),  # in another order
+        ([1, 2], [2, 1, 1, 9, 2], [0, 1, 2, 4]),  # more than once
+    ],
+)
+def test_repeated_lines_go_wherever_they_stand(spark, earlier, later, removed):
+    rows = [(k, "\n".join(f"{n} " * 8 for n in lines)) for k, lines in enumerate([earlier, later])]
+    found = _by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert (found[0]["removed_lines"], found[1]["removed_lines"]) == ([], removed)
+
+
+def test_removed_lines_equal_brute_force(spark):
+    rng = random.Random(5)
+    kinds = ["", " ", "a", "b c", "d e f", "g h i j", "k l m n o p q r s"]
+    texts = ["\n".join(rng.choices(kinds, k=rng.randint(1, 12))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = _by_id(line_dedup.remove_repeated_lines(docs).collect())
+    seen: set[tuple] = set()
+    for k, text in enumerate(texts):
+        lines = text.split("\n")
+        full = [i for i, line in enumerate(lines) if line.split()]
+        runs = [full[i:j] for i in range(len(full)) for j in range(i + 1, len(full) + 1)]
+        runs = {tuple(r): tuple(lines[i] for i in r) for r in runs if sum(len(lines[i].split()) for i in r) >= 8}
+        gone = sorted({i for r, passage in runs.items() if passage in seen for i in r})
+        assert found[k]["removed_lines"] == gone, k
+        assert found[k]["text"] == "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        seen.update(runs.values())
 
 
 def test_repeated_lines_go_from_the_later_document(spark, docs):
