@@ -1,8 +1,7 @@
 """Quality rules whose limits follow the text of each language and source.
 
 Every document is measured once.  The distribution of each measure is kept as
-one quantile sketch per (language, source); sketches of a language merge into
-one of their own, which small sources use.  A document is rejected when it lies
+one quantile sketch per (language, source).  A document is rejected when it lies
 far outside what its source usually holds, so no limit is a fixed number that
 suits one language and fails another.  Everything is DataFrame functions.
 """
@@ -30,15 +29,15 @@ class Rules:
 
     A document passes a measure while it is within ``reach`` times the distance
     from the median to the ``tail`` quantile of its group, or within ``slack``
-    of the median (a group of near-equal texts rejects none of them).  A source
-    with fewer than ``least_docs`` documents uses its language's limits.
+    of the median (a group of near-equal texts rejects none of them).  Junk shifts
+    the limits only where it is more than 1 - ``tail`` of a group, however large
+    the group is.
     """
 
     least_words: int = 50
     most_repeated_percent: int = 50
-    tail: float = 0.9
+    tail: float = 0.75
     reach: float = 3.0
-    least_docs: int = 400
     slack: tuple[float, ...] = (0.02, 0.5, 0.3, 2.0)
 
 
@@ -120,23 +119,16 @@ def limits(measured: DataFrame, rules: Rules) -> DataFrame:
     source) that occurs, nulls included."""
     passing = measured.where(~base_failed(rules))
     by_source = passing.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.col("_m")[s]).alias(s) for s in SHARES]
+        *[F.kll_sketch_agg_double(F.col("_m")[s]).alias(s) for s in SHARES]
     )
-    by_lang = by_source.groupBy(F.col("lang").alias("_lang")).agg(
-        *[F.kll_merge_agg_double(s).alias(f"_{s}") for s in SHARES]
-    )
-    both = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
     out = []
     for s, slack in zip(SHARES, rules.slack, strict=True):
-        sketch = F.when(F.col("n") >= rules.least_docs, F.col(s)).otherwise(F.col(f"_{s}"))
-        low, mid, high = (
-            F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (1 - rules.tail, 0.5, rules.tail)
-        )
+        low, mid, high = (F.kll_sketch_get_quantile_double(s, F.lit(q)) for q in (1 - rules.tail, 0.5, rules.tail))
         out += [
             (mid - F.greatest(rules.reach * (mid - low), F.lit(slack))).alias(f"{s}_low"),
             (mid + F.greatest(rules.reach * (high - mid), F.lit(slack))).alias(f"{s}_high"),
         ]
-    return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *out)
+    return by_source.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *out)
 
 
 def base_failed(rules: Rules) -> Column:

@@ -139,11 +139,21 @@ def test_quality_limits_follow_the_source(spark):
     rows = [(k, f"{plain} {'# ' * (30 + k % 7)}", "en", "code") for k in range(60)]
     rows += [(100 + k, f"{plain} {k}", "en", "prose") for k in range(60)] + [(200, f"{plain} {'# ' * 30}", "en", "prose")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    rules = quality_rules.Rules(least_docs=10)
-    rejected = {r["doc_id"] for r in quality_rules.judge(docs, rules).where("NOT kept").collect()}
+    rejected = {r["doc_id"] for r in quality_rules.judge(docs).where("NOT kept").collect()}
     assert rejected == {200}
 
 
+@pytest.mark.parametrize("size", [40, 1000])
+def test_quality_limits_reject_junk_at_every_size(spark, size):
+    # Made-up texts: three of twenty in source "mixed" are half symbols, none in "clean".
+    plain = " ".join(f"word{k}" for k in range(60))
+    junk = {k for k in range(size) if k % 20 < 3}
+    rows = [(k, f"{plain} {'# ' * 60 if k in junk else k}", "en", "mixed") for k in range(size)]
+    rows += [(size + k, f"{plain} {k}", "en", "clean") for k in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality_rules.judge(docs).where("NOT kept").collect()} == junk
+
+
 @pytest.mark.parametrize(
     ("earlier", "later", "removed"),
     [
