@@ -32,10 +32,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = near_dedup.near_duplicates(docs)
-    copies = groups.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: that with the smallest id, or any if
+    none has one.  Every row counts by itself, so copies without an id and rows
+    that repeat an id go too, and rows that share only their id all stay."""
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from gridiron.llm import decontaminate, line_dedup, near_dedup, quality_rules, sharding, substring_dedup
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
@@ -75,6 +76,15 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert without == {1: (None, True), len(sets[0]): (0, False)}
 
 
+def test_one_of_near_copies_stays_whatever_their_ids(spark):
+    text, other, third = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    rows = [(None, text), (7, text), (3, text + " end"), (3, text + " end"), (None, other), (None, other), (3, third), (5, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    expected = [(3, text + " end"), (None, other), (3, third), (5, ""), (None, None)]
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, expected))
+
+
 def test_fewest_matches_keeps_likely_pairs():
     least = near_dedup.fewest_matches(0.8)
     assert least == sorted(least) and least[-1] < 0.8 * near_dedup.HASHES
