@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from ..plans.workspace import table_path, work_dir
-from . import bpe, decontaminate, line_dedup, near_dedup, quality_rules, sharding, substring_dedup, token_files, toxicity, url_filter
+from . import (
+    bpe,
+    decontaminate,
+    line_dedup,
+    near_dedup,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    token_counts,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from .staging import schema_of
 
 SHARDS = 24
@@ -25,6 +37,8 @@ SHARDS = 24
 TOXIC_SCORE = 0.7
 # Written after each document in token files.
 END_ID = 2
+# Documents with more tokens don't fit into a training window.
+WINDOW_TOKENS = 512
 URL_RULES = (
     url_filter.Rule("block", "net", "/"),
     url_filter.Rule("allow", "example.net", "/en/"),
@@ -170,3 +184,11 @@ def long_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     more that an earlier document has, as counts and a digest."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeats(docs).drop("kept_text")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more tokens than a
+    training window holds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, bpe.load(_tokenizer("byte_bpe_50k.json")))
+    return counted.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
