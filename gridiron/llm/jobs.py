@@ -25,12 +25,13 @@ from . import (
     quality_rules,
     sharding,
     substring_dedup,
+    text_search,
     token_counts,
     token_files,
     toxicity,
     url_filter,
 )
-from .staging import schema_of
+from .staging import schema_of, stage
 
 SHARDS = 24
 # From this score on a document is called toxic.
@@ -192,3 +193,10 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     counted = token_counts.count_tokens(docs, bpe.load(_tokenizer("byte_bpe_50k.json")))
     return counted.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    index = stage(text_search.index_documents(docs), "text-index")
+    return text_search.search(docs, index, _table(spark, folder, "benchmark"), n=10)
