@@ -20,6 +20,7 @@ from ..plans.workspace import table_path, work_dir
 from . import (
     bpe,
     decontaminate,
+    hard_negatives,
     line_dedup,
     near_dedup,
     quality_rules,
@@ -200,3 +201,13 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     index = stage(text_search.index_documents(docs), "text-index")
     return text_search.search(docs, index, _table(spark, folder, "benchmark"), n=10)
+
+
+def negatives_to_learn(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, with components in 256ths.  The labels
+    of every seventh row are shifted by one first, as if they were mistaken."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    # Components that are no finite number become null, which excludes the row.
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double"))))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", shifted.alias("label"), whole.alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
