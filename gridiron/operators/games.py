@@ -39,7 +39,8 @@ def is_candidate() -> Column:
     )
 
 
-def _game_order() -> Column:
+def game_order() -> Column:
+    """True game time of a play, as a value that grows as the game goes on."""
     # Highest quarter, then least time left, then highest play id as text.
     return F.struct(
         F.col("quarter"),
@@ -52,7 +53,7 @@ def _game_order() -> Column:
 def last_play_per_game(plays: DataFrame) -> DataFrame:
     """One row per game that has a candidate play: the candidate that comes
     last in true game time (ties go to the highest ``playid``)."""
-    last = F.max_by(F.struct(*[F.col(c) for c in LAST_PLAY_COLUMNS]), _game_order())
+    last = F.max_by(F.struct(*[F.col(c) for c in LAST_PLAY_COLUMNS]), game_order())
     return (
         plays.filter(is_candidate())
         .groupBy("game")
@@ -61,8 +62,9 @@ def last_play_per_game(plays: DataFrame) -> DataFrame:
     )
 
 
-def game_results(last_plays: DataFrame) -> DataFrame:
-    """``game, winner, hometeamscore, awayteamscore`` from each last play.
+def game_results(last_plays: DataFrame, *more: str) -> DataFrame:
+    """``game, winner, hometeamscore, awayteamscore`` from each last play, after any
+    further columns named in ``more``.
 
     The higher score wins.  Level scores go to the offense, which gains 7 when
     the upper-cased text holds 'TOUCHDOWN', else 3; so a draw is never
@@ -79,6 +81,7 @@ def game_results(last_plays: DataFrame) -> DataFrame:
     offense_home = F.col("offense") == F.col("hometeam")
     return last_plays.select(
         "game",
+        *more,
         winner.alias("winner"),
         F.when(offense_home, offense_final).otherwise(other).cast("int").alias("hometeamscore"),
         F.when(offense_home, other).otherwise(offense_final).cast("int").alias("awayteamscore"),
@@ -94,3 +97,15 @@ def attach_results(plays: DataFrame, results: DataFrame) -> DataFrame:
 def field_goals(plays: DataFrame) -> DataFrame:
     """Plays classified as field goals, all columns (extra points excluded)."""
     return plays.filter(F.col("playtype") == "FIELDGOAL")
+
+
+def distinct_plays(plays: DataFrame) -> DataFrame:
+    """Each play once, with ``copies``, how often it is in ``plays``.
+
+    Plays are copies when all columns but ``playid`` are equal, NULLs included; the
+    smallest ``playid`` stands for all.  Copies are combined before the shuffle, so a play
+    that was sent very often costs one row per task.
+    """
+    same = [c for c in PLAYS_COLUMNS if c != "playid"]
+    once = plays.groupBy(*same).agg(F.min("playid").alias("playid"), F.count(F.lit(1)).alias("copies"))
+    return once.select(*PLAYS_COLUMNS, "copies")

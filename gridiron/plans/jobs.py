@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import games
-from ..reports import kicking, passing, payroll, quality, ratings, scoring
+from ..operators import games, mend
+from ..reports import box, drives, history, kicking, passing, payroll, quality, ratings, scoring, winning
 from ..schemas import LINE_COLUMNS, PLAYS_COLUMNS
 from ..sources import raw as raw_source
 from ..sources import salaries as salary_source
@@ -156,10 +156,8 @@ def assign_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_play_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's last play, with the offense as written in the line (the
-    result logic uses the repaired offense)."""
-    kept = workspace(spark, data_dir).ingest.kept
-    return games.last_play_per_game(kept.withColumn("offense", F.col("offense_raw")))
+    """Each game's last play in true game time, with the repaired offense."""
+    return games.last_play_per_game(workspace(spark, data_dir).ingest.kept)
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,3 +502,55 @@ def two_minute_passing(spark: SparkSession, data_dir: str) -> DataFrame:
 def defender_interceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interceptions per defender and season."""
     return passing.defender_interceptions(_plays(spark, data_dir))
+
+
+# Reports on plays without copies
+
+
+def distinct_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play once, with the number of copies that were delivered."""
+    return workspace(spark, data_dir).distinct_plays
+
+
+def drive_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drives of every game, with how each one ended."""
+    return drives.drive_log(workspace(spark, data_dir).distinct_plays)
+
+
+def expected_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each down at each yard line is worth in points of the next score."""
+    return drives.expected_points(workspace(spark, data_dir).distinct_plays)
+
+
+def box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points, yards, interceptions and third downs of both teams of every game."""
+    return box.box_scores(workspace(spark, data_dir).distinct_plays)
+
+
+def kicker_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kicker's points for a team in a season against that team's pay."""
+    ws = workspace(spark, data_dir)
+    return payroll.kicker_value(ws.distinct_plays, ws.salaries)
+
+
+def win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the offense of each play is to win the game."""
+    return winning.win_probability(workspace(spark, data_dir).distinct_plays)
+
+
+def team_season_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's Elo rating at the end of each season."""
+    return ratings.team_season_elo(_plays(spark, data_dir))
+
+
+def result_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result that deliveries gave a game, with the time span in which it stood."""
+    return history.result_history(workspace(spark, data_dir).ingest.kept)
+
+
+def repair_shifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines mended so that they can be ingested, written as raw lines and read
+    back."""
+    path = work_dir(spark, "repaired_lines")
+    mend.repair_shifted_lines(_lines(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path).select(*KEY, F.col("value").alias("repaired"))

@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.games import field_goals
+from ..operators.games import distinct_plays, field_goals
 from ..sources.raw import lines_from_table
 from ..sources.salaries import read_salaries
 from .build import Ingest, write_ingest
@@ -57,6 +57,13 @@ class Workspace:
     def plays(self) -> DataFrame:
         return self.ingest.plays
 
+    @cached_property
+    def distinct_plays(self) -> DataFrame:
+        """Each play once, written beside the ingest's tables for all jobs that use it."""
+        path = f"{self.ingest.folder}/distinct"
+        distinct_plays(self.plays).write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @property
     def fgs(self) -> DataFrame:
         return field_goals(self.plays)

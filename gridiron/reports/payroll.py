@@ -58,3 +58,30 @@ def payroll_by_position(salaries: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("salperpos").desc())
     )
+
+
+def kicker_value(plays: DataFrame, salaries: DataFrame) -> DataFrame:
+    """``qb, team, year, attempts, made, points, pay, pay_per_point``: what each kicker
+    scored for a team in a season against what that team paid.
+
+    ``plays`` hold each play once.  Pay sums the kicker salaries of that name, team and year,
+    each different row once; it is NULL if there is none, and for plays without a season.
+    Kickers are told apart by team and season, so namesakes elsewhere don't count.
+    """
+    kicks = plays.where(F.col("playtype").isin("FIELDGOAL", "EXTRAPOINT") & (F.col("qb") != ""))
+    goal, good = F.col("playtype") == "FIELDGOAL", F.col("isgoalgood")
+    scored = (
+        kicks.groupBy("qb", F.col("offense").alias("team"), "year")
+        .agg(
+            F.count_if(goal).alias("attempts"),
+            F.count_if(goal & good).alias("made"),
+            F.sum(F.when(good, F.when(goal, 3).otherwise(1)).otherwise(0)).alias("points"),
+        )
+        .where("attempts > 0")
+    )
+    kickers = salaries.where(F.upper(F.trim("pos")) == "K").distinct()
+    paid = kickers.groupBy(F.col("name").alias("qb"), "team", "year").agg(F.sum(F.col("salary").cast("double")).alias("pay"))
+    # A NULL season equals no other, so the join leaves its pay NULL.
+    return scored.join(paid, ["qb", "team", "year"], "left").select(
+        "qb", "team", "year", "attempts", "made", "points", "pay", ratio(F.col("pay"), F.col("points")).alias("pay_per_point")
+    )

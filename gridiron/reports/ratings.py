@@ -8,6 +8,7 @@ only that summary is solved.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -138,3 +139,38 @@ def fg_success_model(fgs: DataFrame) -> DataFrame:
             F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0)).alias("p_make"),
         )
     )
+
+
+START_RATING, RATING_STEP, RATING_SCALE = 1500.0, 20.0, 400.0
+
+
+def _replay_season(games: pa.Table) -> pa.Table:
+    """Final rating and number of games of each team of one season."""
+    ratings: dict[str, float] = {}
+    played: dict[str, int] = {}
+    rows = games.to_pylist()
+    for g in sorted(rows, key=lambda g: (g["dateplayed"], g["game"])):
+        home, away = (ratings.get(g[side], START_RATING) for side in ("hometeam", "awayteam"))
+        expected = 1 / (1 + 10 ** ((away - home) / RATING_SCALE))
+        change = RATING_STEP * (g["home_won"] - expected)
+        ratings[g["hometeam"]], ratings[g["awayteam"]] = home + change, away - change
+        for side in ("hometeam", "awayteam"):
+            played[g[side]] = played.get(g[side], 0) + 1
+    season = pa.array([rows[0]["season"]] * len(ratings), pa.int32())
+    return pa.table([season, list(ratings), list(ratings.values()), list(played.values())], ["season", "team", "rating", "games"])
+
+
+def team_season_elo(plays: DataFrame) -> DataFrame:
+    """``season, team, rating, games``: each team's Elo rating at the end of each season.
+
+    All teams start every season at 1500, so seasons are replayed side by side, each in one
+    task that holds one small row per game.  A game counts once, in the latest season that
+    its plays name (NULL if none does), if it has two teams and one of them won.
+    """
+    won = F.col("winner") == F.col("hometeam")
+    games = (
+        plays.where((F.col("hometeam") != F.col("awayteam")) & F.col("winner").isin(F.col("hometeam"), F.col("awayteam")))
+        .groupBy("game", "dateplayed", "hometeam", "awayteam", won.cast("int").alias("home_won"))
+        .agg(F.max("year").alias("season"))
+    )
+    return games.groupBy("season").applyInArrow(_replay_season, "season int, team string, rating double, games long")
