@@ -101,7 +101,7 @@ def ingest(raw: DataFrame, persist: bool = True) -> Ingest:
     return Ingest(lines=lines, kept=kept, results=results, plays=plays)
 
 
-def write_ingest(raw: DataFrame, location: str) -> Ingest:
+def write_ingest(raw: DataFrame, location: str, keep_plays: bool = True) -> Ingest:
     """Parses raw lines once and keeps the run as Parquet tables in a new,
     uniquely named folder under ``location``, on storage every executor can
     reach.  ``Ingest.unpersist`` removes that folder, and only that folder.
@@ -115,7 +115,8 @@ def write_ingest(raw: DataFrame, location: str) -> Ingest:
     tables outlive the executors that wrote them and cut the lineage; losing
     an executor costs a re-read, never a second parse, and no executor holds
     a copy of the input.  ``plays`` is sorted by play type within each file,
-    so reports on one play type skip the other row groups.
+    so reports on one play type skip the other row groups.  Without ``keep_plays``
+    they are left to the caller to write, from the other tables.
     """
     spark = raw.sparkSession
     root = f"{location.rstrip('/')}/ingest-{uuid.uuid4().hex}"
@@ -129,7 +130,9 @@ def write_ingest(raw: DataFrame, location: str) -> Ingest:
         ids.assign_play_ids(lines.filter(F.col("kept")).select(*KEPT_COLUMNS)), "kept"
     )
     results = written(games.game_results(games.last_play_per_game(kept)), "results")
-    plays = written(games.attach_results(kept, results).sortWithinPartitions("playtype"), "plays")
+    plays = games.attach_results(kept, results).sortWithinPartitions("playtype")
+    if keep_plays:
+        plays = written(plays, "plays")
     return Ingest(lines=lines, kept=kept, results=results, plays=plays, folder=root)
 
 

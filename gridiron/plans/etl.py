@@ -1,15 +1,15 @@
 """Full refresh: raw play logs to published tables.
 
-Layout under the output folder:
+Layout of a published version, a folder of its own under the output folder:
 
 * ``plays/``: the 31-column plays table, Parquet partitioned by season;
 * ``quarantine/``: every rejected raw line with its reason;
 * ``reject_counts/``: rejected lines per reason;
 * ``salaries/``: the typed salaries table.
 
-Each table is written with ``mode("overwrite")``, replacing the earlier
-output as a whole, and the queryable ``plays`` and ``salaries`` tables are
-registered only after the writes succeed.
+All tables of a run become current together, once the last one is written, and
+the queryable ``plays`` and ``salaries`` tables are registered after that.  Earlier
+versions stay as they are (``sources.versions``).
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.plays_io import read_plays, register_tables, write_plays
+from ..sources.plays_io import read_plays, register_tables, save_plays
 from ..sources.salaries import read_salaries
+from ..sources.versions import new_version, publish
 from .build import Ingest, write_ingest
 from .files import Files
 
@@ -33,8 +34,7 @@ class EtlOutput:
     salaries_path: str | None
 
 
-def output_paths(out_dir: str) -> EtlOutput:
-    root = out_dir.rstrip("/")
+def output_paths(root: str) -> EtlOutput:
     return EtlOutput(
         plays_path=f"{root}/plays",
         quarantine_path=f"{root}/quarantine",
@@ -52,24 +52,28 @@ def run_etl(
     parsed: Ingest | None = None,
 ) -> EtlOutput:
     """Parses every raw line, writes plays, quarantine, reject counts and
-    salaries under ``out_dir``, then registers ``plays`` and ``salaries``.
+    salaries as the current version of ``out_dir``, then registers ``plays`` and
+    ``salaries``.
 
     The parsed lines are written once to a staging folder of the run under
     ``out_dir``, so each line is parsed once although three outputs derive
-    from it; the folder is removed at the end.  ``parsed`` is an ingest of
-    the same lines the caller already holds, and then keeps.
+    from it; the folder is removed at the end.  Plays are written to their
+    published place only.  ``parsed`` is an ingest of the same lines the caller
+    already holds, and then keeps.
     """
-    paths = output_paths(out_dir)
+    version = new_version(out_dir)
+    paths = output_paths(version)
     staging = None if parsed is not None else f"{out_dir.rstrip('/')}/_parsed-{uuid.uuid4().hex}"
     try:
-        run = parsed if parsed is not None else write_ingest(raw_lines, staging)
-        run.rejects().write.mode("overwrite").parquet(paths.quarantine_path)
-        run.reject_counts().coalesce(1).write.mode("overwrite").parquet(paths.reject_counts_path)
-        write_plays(run.plays, paths.plays_path, "parquet", mode="overwrite")
+        run = parsed if parsed is not None else write_ingest(raw_lines, staging, keep_plays=False)
+        run.rejects().write.parquet(paths.quarantine_path)
+        run.reject_counts().coalesce(1).write.parquet(paths.reject_counts_path)
+        save_plays(run.plays, paths.plays_path)
         if salary_lines is not None:
-            read_salaries(salary_lines).write.mode("overwrite").parquet(paths.salaries_path)
+            read_salaries(salary_lines).write.parquet(paths.salaries_path)
         else:
             paths.salaries_path = None
+        publish(spark, version)
     finally:
         if staging is not None:
             Files(spark).remove_made(staging)

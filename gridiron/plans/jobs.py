@@ -18,7 +18,7 @@ from ..sources import raw as raw_source
 from ..sources import salaries as salary_source
 from ..sources.plays_io import read_plays as read_plays_files
 from ..sources.plays_io import write_plays as write_plays_files
-from . import etl, incremental
+from . import etl, incremental, published
 from .workspace import work_dir, workspace
 
 KEY = ["file_name", "line_no"]
@@ -554,3 +554,12 @@ def repair_shifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "repaired_lines")
     mend.repair_shifted_lines(_lines(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path).select(*KEY, F.col("value").alias("repaired"))
+
+
+def published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the plays and salaries tables, then stores every report over them; returns
+    the reports' control totals."""
+    ws = workspace(spark, data_dir)
+    out = etl.run_etl(spark, ws.raw_lines, ws.salary_lines, work_dir(spark, "published"), register=False, parsed=ws.ingest)
+    tables = published.Published(etl.published_plays(spark, out), spark.read.parquet(out.salaries_path), ws.watch_names)
+    return published.publish_reports(tables, work_dir(spark, "reports"))

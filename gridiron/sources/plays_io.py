@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import PLAYS_COLUMNS, PLAYS_COMMENTS, PLAYS_FIELDS, PLAYS_SCHEMA, SALARY_FIELDS
+from .versions import current, new_version, publish
 
 # Text options that keep strings exactly: nothing is trimmed or quoted, an
 # empty string is written as nothing and NULL as \N.
@@ -44,33 +45,40 @@ TSV_READ_OPTIONS = {
 }
 
 
-def write_plays(
-    plays: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists"
-) -> None:
-    """Writes the plays table to ``path``.  By default the path must not
-    exist yet; ``mode='overwrite'`` replaces an earlier table there.
+def write_plays(plays: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Writes the plays table as the current version of the output at ``path``, in place
+    of any earlier one (see ``versions``).
 
     ``fmt='tsv'``: one line per play, 31 tab-separated columns in order,
     booleans as true/false.  ``fmt='parquet'``: partitioned by ``year``, a
     NULL season getting its own partition.
     """
+    version = new_version(path)
+    save_plays(plays, version, fmt)
+    publish(plays.sparkSession, version)
+
+
+def save_plays(plays: DataFrame, folder: str, fmt: str = "parquet") -> None:
+    """Writes the plays table to a folder that does not exist yet."""
     ordered = plays.select(*PLAYS_COLUMNS)
     if fmt == "tsv":
-        ordered.write.mode(mode).options(**TSV_WRITE_OPTIONS).csv(path)
+        ordered.write.options(**TSV_WRITE_OPTIONS).csv(folder)
     elif fmt == "parquet":
-        ordered.write.mode(mode).partitionBy("year").parquet(path)
+        ordered.write.partitionBy("year").parquet(folder)
     else:
         raise ValueError(f"unknown plays format: {fmt!r}")
 
 
 def read_plays(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan of a written plays table, columns in published order.
+    """Typed scan of the current version of a written plays table, columns in
+    published order.
 
     Text is read by position against the fixed schema, never inferred: a
     field that does not parse as its type is NULL, surplus fields are ignored
     and missing ones are NULL.  An empty string field reads as '' and \\N as
     NULL.
     """
+    path = current(spark, path)
     if fmt == "tsv":
         lines = spark.read.option("lineSep", "\n").text(path)
         fields = F.split(F.col("value"), "\t", -1)

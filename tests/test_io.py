@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from gridiron.plans import jobs
 from gridiron.plans.build import ingest, write_ingest
 from gridiron.plans.etl import published_plays, run_etl
+from gridiron.plans.published import REPORTS, Published, publish_reports
 from gridiron.schemas import PLAYS_COLUMNS
 from gridiron.sources.plays_io import read_plays, write_plays
+from gridiron.sources.versions import current
 from gridiron.sources.raw import lines_from_table, read_text_lines
 
 from helpers import RAW_SCHEMA, line_a, raw_lines, rows_as_set
@@ -32,7 +34,8 @@ def test_tsv_round_trip(spark):
     back = read_plays(spark, path, "tsv")
     assert back.columns == PLAYS_COLUMNS
     assert rows_as_set(back) == rows_as_set(plays)
-    text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part"))
+    folder = current(spark, path)
+    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.startswith("part"))
     assert "\\N" in text and '"' not in text
 
 
@@ -40,14 +43,17 @@ def test_parquet_round_trip_partitioned(spark):
     plays = sample_plays(spark)
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "plays")
     write_plays(plays, path, "parquet")
-    assert any(d.startswith("year=") for d in os.listdir(path))
+    assert any(d.startswith("year=") for d in os.listdir(current(spark, path)))
     back = read_plays(spark, path, "parquet")
     assert back.columns == PLAYS_COLUMNS
     assert rows_as_set(back) == rows_as_set(plays)
-    # An existing table is replaced only when asked to.
-    with pytest.raises(Exception):
-        write_plays(plays.limit(1), path, "parquet")
-    write_plays(plays.limit(1), path, "parquet", mode="overwrite")
+    # A second write replaces the table, also with rows that come from the first.
+    write_plays(back.limit(1), path, "parquet")
+    assert read_plays(spark, path, "parquet").count() == 1
+    # One that stops half-way leaves the table as it was.
+    broken = plays.withColumn("quarter", F.raise_error(F.lit("stopped on purpose")).cast("int"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        write_plays(broken, path, "parquet")
     assert read_plays(spark, path, "parquet").count() == 1
 
 
@@ -75,8 +81,9 @@ def test_run_etl_twice_same_table(spark, sf0001):
     assert quarantine.count() + len(first) <= raw.count()
     counts = spark.read.parquet(second_out.reject_counts_path)
     assert counts.agg(F.sum("n")).first()[0] == quarantine.count()
-    # The run's staging tables are gone; only the published folders remain.
-    assert sorted(os.listdir(out_dir)) == ["plays", "quarantine", "reject_counts", "salaries"]
+    # The run's staging tables are gone; only the published versions remain.
+    assert sorted(os.listdir(current(spark, out_dir))) == ["plays", "quarantine", "reject_counts", "salaries"]
+    assert sorted(f.partition("-")[0] for f in os.listdir(out_dir)) == ["_versions", "version", "version"]
 
 
 def test_written_ingest_equals_lazy_ingest(spark, data_root):
@@ -114,3 +121,22 @@ def test_new_files_reach_the_refresh_and_the_reports(spark):
         salaries.write.mode("overwrite").parquet(f"{data_dir}/salary_lines.parquet")
         assert jobs.run_etl(spark, data_dir).count() == n
         assert [r["attmp"] for r in jobs.fg_by_quarter(spark, data_dir).collect()] == [n]
+
+
+def test_published_reports_equal_the_jobs_and_replace_each_other(spark, sf0001):
+    plays, salaries = jobs.attach_results(spark, sf0001), jobs.read_salaries(spark, sf0001)
+    names = spark.read.parquet(f"{sf0001}/watch_names.parquet")
+    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish_reports(Published(plays.limit(0), salaries.limit(0), names), out_dir)
+    totals = publish_reports(Published(plays, salaries, names), out_dir)
+    stored = current(spark, out_dir)
+    assert sorted(os.listdir(stored)) == sorted(REPORTS)
+    for name in REPORTS:
+        report = getattr(jobs, name)(spark, sf0001)
+        assert rows_as_set(spark.read.parquet(f"{stored}/{name}")) == rows_as_set(report), name
+        rows = [r.asDict() for r in report.collect()]
+        for t in totals.where(F.col("report") == name).collect():
+            values = [r[t["measure"]] for r in rows if r[t["measure"]] is not None]
+            assert (t["n_rows"], t["filled"]) == (len(rows), len(values))
+            assert t["total"] == (pytest.approx(sum(values)) if values else None)
+    assert rows_as_set(totals) == rows_as_set(jobs.published_reports(spark, sf0001))
