@@ -4,23 +4,47 @@ Each stage takes (spark, docs, folder of tables) and returns the documents that
 it keeps, edited where that is its task; the last one returns tokens.  ``run``
 writes every stage's result as a table, so a later stage reads files instead of
 repeating earlier work.
+
+A stage's result must be written before the next stage begins: that one first removes
+the intermediate tables that the stage before made for itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.llm import decontaminate, jobs, line_dedup, near_dedup, quality_rules
-from gridiron.llm.staging import stage
+from gridiron.llm.staging import listed, remove_listed, stage
 from gridiron.plans.workspace import table_path
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# Intermediate tables of the stage that ran last.
+_left: list[str] = []
+
+
+def tidy(function: Stage) -> Stage:
+    """The stage, after removing what the one before has left."""
+
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        remove_listed(spark, _left)
+        with listed(_left):
+            return function(spark, docs, folder)
+
+    return run_stage
+
 
+@tidy
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
     return quality_rules.judge(docs).where("kept").select(docs.columns)
 
 
+@tidy
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of an earlier one.  A document of which
     nothing is left goes; ``n_chars`` follows the text."""
@@ -31,6 +55,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return left.withColumn("n_chars", length).select(docs.columns)
 
 
+@tidy
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near copies: that with the smallest id, or any if
     none has one.  Every row counts by itself, so copies without an id and rows
@@ -43,12 +68,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
+@tidy
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     benchmark = spark.read.parquet(table_path(folder, "benchmark"))
     return decontaminate.find_benchmark(docs, benchmark).where("n_hit = 0").select(docs.columns)
 
 
+@tidy
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with digests of the ids and of the text that
     they decode to."""
@@ -69,4 +96,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+    remove_listed(spark, _left)
     return docs
