@@ -16,12 +16,14 @@ that Spark commits belong to the output, so a repeated task does no harm.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,28 +40,65 @@ MAGIC = b"TOKSEEK1"
 # A frame is closed once it holds this many ids.
 FRAME_TOKENS = 1 << 18
 # Words whose ids a task keeps, to encode each of them once.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
+# Put between words that are encoded together.
+MARK = "\x01"
+WORDS_AT_ONCE = 300
+# Texts are encoded in slices of about this many bytes.
+ENCODED_BYTES = 1 << 22
 
 
-class WordEncoder(dict):
-    """Packed ids of a text's words, for tokenizers whose tokens never cross a
-    blank; each word is encoded by the tokenizer itself."""
+class WordEncoder:
+    """Packed ids of texts, for tokenizers whose tokens never cross a blank.
+
+    Every different word of a slice of texts is encoded once by the tokenizer;
+    the first KEPT_WORDS of a task, mostly the frequent ones, are remembered.
+    """
 
     def __init__(self, tokenizer: str):
-        super().__init__({"": b""})
+        # Spark runs one task per core, so the library's own threads only cost.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self})
-        if len(self) + len(new) > KEPT_WORDS:
-            self.clear()
-            new = list({w for words in split for w in words})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        self.known: dict[str, bytes] = {}
+        self.mark = self._ids(MARK)
+        if len(self.mark) != 1:
+            raise ValueError("the tokenizer has no single token for the mark between words")
+
+    def _ids(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, "<u4")
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Words are encoded in groups, with a mark between them to tell their ids
+        apart; those that hold the mark themselves are encoded alone."""
+        made = {w: self._ids(w).tobytes() for w in words if MARK in w}
+        plain = [w for w in words if MARK not in w]
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            group = plain[at : at + WORDS_AT_ONCE]
+            ids = self._ids(f" {MARK} ".join(group))
+            packed, start = ids.tobytes(), 0
+            ends = [*(4 * np.flatnonzero(ids == self.mark)).tolist(), len(packed)]
+            for word, end in zip(group, ends, strict=True):
+                made[word] = packed[start:end]
+                start = end + 4
+        return made
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Packed ids of each text; none for a null."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        listed = coded.dictionary.to_pylist()
+        made = self._encode_words([w for w in listed if w not in self.known])
+        ids_of = pa.array([made[w] if w in made else self.known[w] for w in listed], pa.large_binary())
+        if len(self.known) < KEPT_WORDS:
+            self.known |= made
+        found = ids_of.take(coded.indices)
+        places = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))])
+        ends = np.frombuffer(found.buffers()[1], np.int64)[places].tolist() if len(found) else [0] * len(places)
+        data = memoryview(found.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -149,9 +188,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> D
 
         def encoded() -> Iterator[tuple[int | None, bytes]]:
             nonlocal part
-            for batch in slices(batches):
+            for batch in slices(batches, size=ENCODED_BYTES):
                 part = batch.column("part")[0].as_py()
-                texts = encoder.encode(batch.column("text").to_pylist())
+                texts = encoder.encode(batch.column("text"))
                 yield from ((k, t + end) for k, t in zip(batch.column("doc_id").to_pylist(), texts, strict=True))
 
         target, root = _open_folder(folder)

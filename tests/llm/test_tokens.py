@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from gridiron.llm import bpe, token_files, toxicity, url_filter
 
-ODD = ["", " ", "  a  b ", "a<|endoftext|> b", "it's\r\n\t x", "a" * 3000, " " * 900 + "x", "-=" * 1500, "😀é\x1c\x85\xa0 b", "ΣΑΣ İ ß"]
+ODD = ["", " ", "  a  b ", "a<|endoftext|> b", "it's\r\n\t x", "a" * 3000, " " * 900 + "x", "-=" * 1500, "😀é\x1c\x85\xa0 b", "ΣΑΣ İ ß", "a \x01 b\x01c", "\x01"]
 
 
 @pytest.fixture(scope="module")
@@ -71,9 +72,15 @@ def test_written_tokens_are_in_order_of_id(spark, texts, tmp_path):
     rows = sorted(token_files.read_tokens(spark, manifest, str(tmp_path / "files")).collect())
     library, start = Tokenizer.from_str(tokenizer), 0
     for row, text in zip(rows, [None, *texts], strict=True):
-        n = len(library.encode(text or "", add_special_tokens=False).ids) + 1
-        assert (row["start"], row["n_tokens"]) == (start, n)
-        start += n
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
+def test_no_documents_give_no_token_files(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    manifest = token_files.write_tokens(docs, bpe.load(_tokenizer("word_bpe_49k.json")), 2, str(tmp_path / "files"))
+    assert token_files.read_tokens(spark, manifest, str(tmp_path / "files")).collect() == []
 
 
 def test_marginals_equal_the_sum_over_all_taggings():
