@@ -33,8 +33,6 @@ MISS = 1e-6
 # Bucket members that are compared with as many others in one task.
 BLOCK = 1024
 _FACTORS = np.random.RandomState(11).randint(0, 2**63, HASHES).astype(np.uint64) | np.uint64(1)
-# Rows without an id take one beyond this, which depends on their text.
-NO_ID = 1 << 62
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,11 +68,11 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                 sums[1, has] = np.add.reduceat(mix(names), start)
                 for k, factor in enumerate(_FACTORS):
                     least[has, k] = np.minimum.reduceat(names * factor, start) >> np.uint64(32)
-            columns = [batch.column("id"), pa.array(n, pa.int64()), *(pa.array(x.view(np.int64)) for x in sums)]
+            columns = [batch.column("id"), batch.column("has_id"), pa.array(n, pa.int64()), *(pa.array(x.view(np.int64)) for x in sums)]
             signatures = pa.array([row.tobytes() for row in least], pa.binary())
-            yield pa.RecordBatch.from_arrays([*columns, signatures], ["id", "n", "set_a", "set_b", "signature"])
+            yield pa.RecordBatch.from_arrays([*columns, signatures], ["id", "has_id", "n", "set_a", "set_b", "signature"])
 
-    return docs.mapInArrow(profile, "id long, n long, set_a long, set_b long, signature binary")
+    return docs.mapInArrow(profile, "id long, has_id boolean, n long, set_a long, set_b long, signature binary")
 
 
 def _bands(nodes: DataFrame) -> DataFrame:
@@ -220,8 +218,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rows without one are linked by text, and kept only if nothing else in their
     component has an id.
     """
-    known = F.coalesce("doc_id", F.lit(NO_ID) + F.pmod(F.xxhash64("text"), F.lit(NO_ID)))
-    texts = docs.select(known.cast("long").alias("id"), "text")
+    # Rows without an id take the hash of their text, so equal ones are one document.
+    known = F.col("doc_id").cast("long")
+    texts = docs.select(F.coalesce(known, F.xxhash64(F.lit("no id"), "text")).alias("id"), "text", known.isNotNull().alias("has_id"))
     profiles = stage(_profiles(texts, shingle_words), "shingle-profiles")
     least = fewest_matches(percent / 100)
 
@@ -248,10 +247,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     same_id = copies.where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
     found = connected_components(links.union(more).union(same_id))
 
-    component = F.coalesce("component", "id")
-    return profiles.select("id", "n").join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        F.when(F.col("id") < NO_ID, F.col("id")).alias("doc_id"),
+    placed = profiles.select("id", "n", "has_id").join(found.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
+    # Components with rows that have no id are named anew, after their smallest real one.
+    mixed = placed.where(~F.col("has_id")).select("component").distinct()
+    real = placed.where("has_id").select("component", F.col("id").alias("real"))
+    named = mixed.join(real, "component", "left").groupBy("component").agg(F.min("real").alias("real"), F.lit(True).alias("mixed"))
+    name = F.when(F.col("mixed"), F.col("real")).otherwise(F.col("component"))
+    alone = name.isNull() & (F.col("id") == F.col("component"))
+    return placed.join(named, "component", "left").select(
+        F.when(F.col("has_id"), F.col("id")).alias("doc_id"),
         F.col("n").alias("n_shingles"),
-        F.when(component < NO_ID, component).alias("component_id"),
-        (component == F.col("id")).alias("kept"),
+        name.alias("component_id"),
+        F.when(F.col("has_id"), F.col("id") == name).otherwise(alone).alias("kept"),
     )

@@ -76,6 +76,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert without == {1: (None, True), len(sets[0]): (0, False)}
 
 
+def test_near_copies_keep_ids_of_any_size(spark):
+    text, other = (" ".join(f"{x}{k}" for k in range(60)) for x in "ab")
+    rows = [((1 << 63) - 1, text), (1 << 62, text + " end"), (-(1 << 63), other), (None, text), (None, "no copy"), (None, "no copy")]
+    rows += [(42, other), (None, None)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"], r["kept"]) for r in found if r["doc_id"] is not None) == [
+        (-(1 << 63), -(1 << 63), True), (42, -(1 << 63), False), (1 << 62, 1 << 62, True), ((1 << 63) - 1, 1 << 62, False)]
+    assert sorted((r["n_shingles"], r["component_id"], r["kept"]) for r in found if r["doc_id"] is None) == [
+        (0, None, True), (1, None, True), (1, None, True), (56, 1 << 62, False)]
+
+
 def test_one_of_near_copies_stays_whatever_their_ids(spark):
     text, other, third = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
     rows = [(None, text), (7, text), (3, text + " end"), (3, text + " end"), (None, other), (None, other), (3, third), (5, ""), (None, None)]
