@@ -20,6 +20,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ FOOTER = np.dtype([("table", "<u8"), ("n_frames", "<u4"), ("n_docs", "<u8"), ("m
 MAGIC = b"TOKSEEK1"
 # A frame is closed once it holds this many ids.
 FRAME_TOKENS = 1 << 18
-# Words whose ids a task keeps, to encode each of them once.
+# Words whose ids a worker keeps, to encode each of them once.
 KEPT_WORDS = 100_000
 # Put between words that are encoded together.
 MARK = "\x01"
@@ -52,7 +53,7 @@ class WordEncoder:
     """Packed ids of texts, for tokenizers whose tokens never cross a blank.
 
     Every different word of a slice of texts is encoded once by the tokenizer;
-    the first KEPT_WORDS of a task, mostly the frequent ones, are remembered.
+    the first KEPT_WORDS, mostly the frequent ones, are remembered.
     """
 
     def __init__(self, tokenizer: str):
@@ -101,6 +102,12 @@ class WordEncoder:
         return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, with the words it knows."""
+    return WordEncoder(tokenizer)
+
+
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder given as a path or as a URI."""
     if folder.startswith("file:"):  # also file:/path, as Hadoop writes it
@@ -183,7 +190,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> D
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(sent.value)
+        encoder = _encoder(sent.value)
         part = None
 
         def encoded() -> Iterator[tuple[int | None, bytes]]:
