@@ -563,3 +563,13 @@ def published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out = etl.run_etl(spark, ws.raw_lines, ws.salary_lines, work_dir(spark, "published"), register=False, parsed=ws.ingest)
     tables = published.Published(etl.published_plays(spark, out), spark.read.parquet(out.salaries_path), ws.watch_names)
     return published.publish_reports(tables, work_dir(spark, "reports"))
+
+
+def points_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each play changed the points that its team could expect."""
+    return drives.points_added(workspace(spark, data_dir).distinct_plays)
+
+
+def winning_kicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field goal that decided each game, where one did."""
+    return kicking.winning_kicks(workspace(spark, data_dir).distinct_plays)

@@ -32,6 +32,12 @@ def _is_touchdown() -> Column:
     return F.col("playtype").isin(SCORING_TYPES) & F.col("touchdown")
 
 
+def _points() -> Column:
+    """Points that the offense makes with a play, NULL if none."""
+    good = (F.col("playtype") == "FIELDGOAL") & F.col("isgoalgood")
+    return F.when(_is_touchdown(), TOUCHDOWN_POINTS).when(good, FIELD_GOAL_POINTS)
+
+
 def drive_log(plays: DataFrame) -> DataFrame:
     """One row per drive: ``game``, ``drive`` (its number in the game), ``offense``,
     ``quarter`` and ``yardline`` of its first play, ``n_plays``, ``seconds`` from its first
@@ -87,9 +93,7 @@ def with_next_score(plays: DataFrame) -> DataFrame:
 
     A touchdown counts 7 and a field goal 3 for the offense of its play.
     """
-    points = F.when(_is_touchdown(), TOUCHDOWN_POINTS).when(
-        (F.col("playtype") == "FIELDGOAL") & F.col("isgoalgood"), FIELD_GOAL_POINTS
-    )
+    points = _points()
     score = F.when(points.isNotNull(), F.struct(F.col("offense").alias("by"), points.alias("points")))
     # From the last play back, the next score is the latest one seen so far.
     backwards = Window.partitionBy("game", half()).orderBy(
@@ -108,3 +112,21 @@ def expected_points(plays: DataFrame) -> DataFrame:
     return known.groupBy("down", "yardline").agg(
         F.count(F.lit(1)).alias("n_plays"), F.avg("value").alias("expected_points")
     )
+
+
+def points_added(plays: DataFrame) -> DataFrame:
+    """``playid, offense, year, before, after, added``: by how much each play changed the
+    points that its offense could expect.
+
+    ``before`` is what the play's down and yard line are worth (``expected_points``).  After a
+    score it is the score's points, else what the next play of the half is worth to this
+    offense, or 0 at the half's end.  Plays without a down or a yard line have no row.
+    """
+    worth = expected_points(plays).select("down", "yardline", F.col("expected_points").alias("before"))
+    known = _timed(plays).join(worth, ["down", "yardline"])
+    in_order = Window.partitionBy("game", half()).orderBy("quarter", F.desc("gameminutes"), F.desc("gameseconds"), "playid")
+    following, own = F.lead("before").over(in_order), F.lead("offense").over(in_order).eqNullSafe(F.col("offense"))
+    after = F.coalesce(_points().cast("double"), F.when(own, following).otherwise(-following), F.lit(0.0))
+    return known.withColumn("after", after).select(
+        "playid", "offense", "year", "before", "after", (F.col("after") - F.col("before")).alias("added")
+    )

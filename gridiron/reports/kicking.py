@@ -369,3 +369,28 @@ def kicker_distance_profile(fgs: DataFrame, min_attempts: int = MIN_SPLIT_ATTEMP
                 ratio(F.col("made"), F.col("attempts")).alias("rate"))
         .orderBy("qb", "band")
     )
+
+
+def winning_kicks(plays: DataFrame) -> DataFrame:
+    """``game, playid, team, qb, year, quarter, seconds_left, margin, kickdistance``: the
+    field goal that gave its team a lead it never lost again, where a game has one.
+
+    ``plays`` hold each play once; scores are those before a play.  Such a kick is the last
+    play at which its team isn't ahead, so one aggregate per game and team finds it.  If a
+    kick on the last play takes such a lead back, it is the one that decides.
+    """
+    timed = plays.where(
+        "quarter IS NOT NULL AND gameminutes IS NOT NULL AND gameseconds IS NOT NULL"
+        " AND offensescore IS NOT NULL AND defensescore IS NOT NULL"
+    ).withColumn("margin", margin())
+    good = (F.col("playtype") == "FIELDGOAL") & F.col("isgoalgood") & F.col("margin").between(-2, 0)
+    teams = timed.where(good).select("game", F.col("offense").alias("team")).distinct()
+    order = F.struct(F.col("quarter"), -F.col("gameminutes"), -F.col("gameseconds"), F.col("playid"))
+    seconds = (F.col("gameminutes") * 60 + F.col("gameseconds")).cast("int").alias("seconds_left")
+    kick = F.struct("playid", "qb", "year", "quarter", seconds, F.col("margin").cast("int").alias("margin"), "kickdistance")
+    own = F.col("offense") == F.col("team")
+    behind = F.when(own, F.col("margin")).otherwise(-F.col("margin")) <= 0
+    last = F.max(F.struct(order.alias("order"), (own & good).alias("decides"), kick.alias("kick")))
+    found = timed.join(teams, "game").where(behind).groupBy("game", "team").agg(last.alias("last")).where("last.decides")
+    latest = found.groupBy("game").agg(F.max_by(F.struct("team", "last.kick"), F.col("last.order")).alias("found"))
+    return latest.select("game", "found.kick.playid", "found.team", *[f"found.kick.{c}" for c in ("qb", "year", "quarter", "seconds_left", "margin", "kickdistance")])

@@ -5,6 +5,7 @@ import pytest
 from gridiron.operators.games import field_goals
 from gridiron.reports import kicking, passing, payroll, quality, scoring
 from gridiron.schemas import PLAYS_COLUMNS, PLAYS_SCHEMA, SALARIES_SCHEMA
+from gridiron.sources.salaries import read_salaries
 
 BASE = dict(
     game="20050911_TA@TB", quarter=1, gameminutes=50, gameseconds=0, offense="TA", defense="TB",
@@ -271,3 +272,49 @@ def test_defender_interceptions(spark):
     rows += [play(playtype="INTERCEPTION", defensiveplayer1=None)] * 3
     got = [tuple(r) for r in passing.defender_interceptions(plays_df(spark, rows)).collect()]
     assert got == [("A.Cover", 2005, 2), ("D.Hawk", 2005, 2), ("D.Ball", 2006, 1)]
+
+
+def test_late_and_clutch_kicks_at_their_boundaries(spark):
+    late = dict(quarter=4, gameminutes=1, gameseconds=59, kickdistance="45")
+    rows = [
+        kick(True, **late, offensescore=0, defensescore=3),
+        kick(False, **late | dict(gameminutes=0, gameseconds=None), offensescore=0, defensescore=1),
+        kick(True, **late | dict(gameminutes=0, gameseconds=5, kickdistance="46"), offensescore=2, defensescore=3),
+        kick(True, **late | dict(gameminutes=2, kickdistance="x"), offensescore=0, defensescore=3),
+        kick(True, **late | dict(gameminutes=5), offensescore=0, defensescore=3),
+        kick(True, **late | dict(quarter=5), offensescore=0, defensescore=3),
+        kick(True, **late, offensescore=0, defensescore=4),  # too far behind
+        kick(True, **late, offensescore=3, defensescore=3),  # level
+        kick(True, **late, offensescore=None, defensescore=3),
+    ]
+    fgs = plays_df(spark, rows)
+    assert as_set(kicking.late_kick_outcomes(fgs)) == [(1, False), (5, True)]
+    assert as_set(kicking.clutch_fg_by_minute(fgs)) == [(0, 1, False), (0, 1, True), (1, 1, True), (2, 1, True)]
+    assert as_set(kicking.pressure_fg_by_second(fgs)) == [(5, 1, True), (None, 1, False)]
+    assert as_set(kicking.clutch_fg_distance_bands(fgs)) == [("kick45", 1, False), ("kick45", 3, True), ("kick50", 1, True)]
+
+
+def test_salaries_are_read_as_written_and_pooled(spark):
+    # Made-up salary lines.
+    lines = ["name,pos,team,salary,year", "A.Arm,QB,TA,100.5,2005,more", " B.Back ,RB,,N/A,2005", "C.Catch,WR,TA,7,x", "D.End", "", "E.Kick,qb,TA,$1,2005"]
+    raw = spark.createDataFrame([("s.csv", k, v) for k, v in enumerate(lines)], "file_name string, line_no long, value string")
+    salaries = read_salaries(raw)
+    assert as_set(salaries) == sorted([
+        ("name", "pos", "team", None, None), ("A.Arm", "QB", "TA", 100.5, 2005), (" B.Back ", "RB", "", None, 2005),
+        ("C.Catch", "WR", "TA", 7.0, None), ("D.End", None, None, None, None), ("", None, None, None, None), ("E.Kick", "qb", "TA", None, 2005)], key=repr)
+    assert as_set(payroll.skill_position_payroll(salaries)) == [(107.5, 3, 107.5 / 3)]
+
+
+def test_the_deciding_kick_is_the_last_lead_taken(spark):
+    goal = dict(quarter=4, kickdistance="30")
+    rows = [
+        kick(True, **goal, gameminutes=9, offensescore=0, defensescore=0),  # the lead is lost again
+        kick(True, **goal, gameminutes=8, offense="TB", defense="TA", offensescore=1, defensescore=3),
+        play(quarter=4, gameminutes=7, offensescore=3, defensescore=4),
+        kick(True, **goal, gameminutes=6, offense="TB", defense="TA", offensescore=4, defensescore=3),  # ahead before
+        kick(True, **goal, game="second", gameminutes=1, offensescore=0, defensescore=3),  # only ties
+        kick(True, **goal, game="third", gameminutes=1, offensescore=0, defensescore=0),
+        kick(True, **goal, game="third", gameminutes=0, offense="TB", defense="TA", offensescore=2, defensescore=3),
+    ]
+    found = kicking.winning_kicks(plays_df(spark, rows)).select("game", "team", "seconds_left", "margin")
+    assert as_set(found) == [("20050911_TA@TB", "TB", 480, -2), ("third", "TB", 0, -1)]
