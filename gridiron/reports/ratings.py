@@ -1,8 +1,8 @@
 """Team strength ratings and a field-goal success model.
 
-Both aggregate the plays on Spark down to a table whose size is set by the
-number of teams or of distinct distances, not by the number of plays, and
-only that summary is solved.
+Plays are aggregated on Spark down to a table whose size is set by the number of
+teams or of distinct distances, not by the number of plays, and only that summary
+is solved.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from ..plans.workspace import work_dir
 from .kicking import distance
 
 MODEL_DISTANCES = (15, 70)
-# Most teams whose ratings are solved together: a 4000 x 4000 matrix of
-# doubles is 128 MB on the driver.
-MAX_RATED_TEAMS = 4000
+# Up to so many teams are solved at once, with a matrix of 128 MB at most; more are
+# solved on Spark, step by step.
+DENSE_TEAMS = 4000
+# The steps end when what is left of the equations is this small, as a share of squares.
+SOLVED = 1e-20
 
 RATING_SCHEMA = StructType(
     [
@@ -39,7 +42,36 @@ def _distinct_games(plays: DataFrame) -> DataFrame:
     )
 
 
-def team_margin_ratings(plays: DataFrame, max_teams: int = MAX_RATED_TEAMS) -> DataFrame:
+def _solve_on_spark(cells: DataFrame, rhs: DataFrame) -> DataFrame:
+    """Solves the normal equations by conjugate gradients, with one row per team.
+
+    ``cells`` is the matrix (i, j, v), ``rhs`` holds team, b and games.  Starting from
+    zeros keeps the sum of each connected group at 0.  Every step is a join and an
+    aggregate, written to the shared folder, so a lost executor repeats one step at most.
+    """
+    spark = rhs.sparkSession
+    root = work_dir(spark, "ratings")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    cells = written(cells, "cells")
+    now = written(rhs.select("team", "games", F.lit(0.0).alias("x"), F.col("b").alias("r"), F.col("b").alias("p")), "start")
+    left = first = now.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
+    step = 0
+    while left > SOLVED * first:
+        turned = cells.join(now.select(F.col("team").alias("j"), "p"), "j").groupBy(F.col("i").alias("team"))
+        now = written(now.join(turned.agg(F.sum(F.col("v") * F.col("p")).alias("ap")), "team"), f"step-{step}")
+        size = left / now.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        rest = F.col("r") - size * F.col("ap")
+        before, left = left, now.agg(F.sum(rest * rest)).first()[0]
+        now = now.select("team", "games", (F.col("x") + size * F.col("p")).alias("x"), rest.alias("r"), (rest + left / before * F.col("p")).alias("p"))
+        step += 1
+    return now.select("team", F.col("x").alias("rating"), "games")
+
+
+def team_margin_ratings(plays: DataFrame, dense_teams: int = DENSE_TEAMS) -> DataFrame:
     """``team, rating, games``: least-squares ratings r minimising the sum
     over games of (home score - away score - (r_home - r_away))^2, with the
     ratings of each connected group of teams summing to 0.
@@ -48,9 +80,9 @@ def team_margin_ratings(plays: DataFrame, max_teams: int = MAX_RATED_TEAMS) -> D
     team-by-team matrix and two cells of the right-hand side, so the data
     collected is one row per pair of teams that met.  The minimum-norm
     solution of that system is orthogonal to the indicator vector of every
-    connected group, which is exactly the sum-to-zero condition.  The team
-    count is checked on Spark before anything is collected; more than
-    ``max_teams`` teams raises ``ValueError``.
+    connected group, which is exactly the sum-to-zero condition.  Up to
+    ``dense_teams`` teams it is found with one small matrix; for more, conjugate
+    gradients on Spark lead to the same ratings.
     """
     spark = plays.sparkSession
     games = _distinct_games(plays).withColumn(
@@ -77,10 +109,8 @@ def team_margin_ratings(plays: DataFrame, max_teams: int = MAX_RATED_TEAMS) -> D
     ).groupBy("r.team").agg(F.sum("r.b").alias("b"), F.count(F.lit(1)).alias("games"))
 
     n_teams = rhs.count()
-    if n_teams > max_teams:
-        raise ValueError(
-            f"{n_teams} teams to rate; at most {max_teams} are solved together"
-        )
+    if n_teams > dense_teams:
+        return _solve_on_spark(cells, rhs)
     rhs_rows = rhs.collect()
     if not rhs_rows:
         return spark.createDataFrame([], RATING_SCHEMA)

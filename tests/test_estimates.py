@@ -77,9 +77,15 @@ def test_team_margin_ratings_minimise_squares(plays):
     assert abs(mine.sum()) < 1e-6  # one connected group of teams here
 
 
-def test_team_margin_ratings_refuse_too_many_teams(plays):
-    with pytest.raises(ValueError):
-        ratings.team_margin_ratings(plays, max_teams=1)
+def test_ratings_of_any_number_of_teams_are_solved_alike(spark):
+    # Made-up results; the last two teams met nobody else.
+    met = [("A", "B", 7), ("B", "C", 3), ("C", "A", -10), ("D", "A", 21), ("C", "D", 4), ("E", "D", -6), ("X", "Y", 5)]
+    rows = [(f"g{k}", home, away, max(m, 0), max(-m, 0)) for k, (home, away, m) in enumerate(met)]
+    games = spark.createDataFrame(rows, "game string, hometeam string, awayteam string, hometeamscore int, awayteamscore int")
+    dense = {r["team"]: (r["rating"], r["games"]) for r in ratings.team_margin_ratings(games).collect()}
+    steps = {r["team"]: (r["rating"], r["games"]) for r in ratings.team_margin_ratings(games, dense_teams=1).collect()}
+    assert set(steps) == set("ABCDEXY")
+    assert all(steps[t] == pytest.approx(dense[t], abs=1e-6) for t in dense)
 
 
 def test_fg_success_model(plays):
