@@ -191,10 +191,13 @@ def test_repeated_lines_go_wherever_they_stand(spark, earlier, later, removed):
     assert (found[0]["removed_lines"], found[1]["removed_lines"]) == ([], removed)
 
 
-def test_removed_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("most_lines", [12, 150])  # of one part and of several
+def test_removed_lines_equal_brute_force(spark, most_lines):
     rng = random.Random(5)
     kinds = ["", " ", "a", "b c", "d e f", "g h i j", "k l m n o p q r s"]
-    texts = ["\n".join(rng.choices(kinds, k=rng.randint(1, 12))) for _ in range(60)]
+    if most_lines > 12:
+        kinds += [f"m{k} n" for k in range(20)]
+    texts = ["\n".join(rng.choices(kinds, k=rng.randint(1, most_lines))) for _ in range(60 if most_lines < 99 else 12)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = _by_id(line_dedup.remove_repeated_lines(docs).collect())
     seen: set[tuple] = set()
@@ -209,6 +212,19 @@ def test_removed_lines_equal_brute_force(spark):
         seen.update(runs.values())
 
 
+def test_alignment_keeps_the_order_of_both():
+    a, b = [1, 2, 3, 4, 5, 6], [4, 1, 2, 9, 3, 5, 5]
+    assert line_dedup.patience_diff(a, b) == [(0, 1), (1, 2), (2, 4)]
+    # Aligned again, lines 4 and 5 go too: one stands elsewhere, one is there twice.
+    assert line_dedup.repeated_lines(a, b, [8, 4, 4, 8, 4, 8, 8]) == [0, 1, 2, 5, 6]
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    rows = [(1, "a b c d e f g h", 5, 6, 7), (2, "a b c d e f g h", 5, 6, 7)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, _text int, row int, first int"))
+    assert sorted(found.collect()) == [(1, "a b c d e f g h", 5, 6, 7, []), (2, "", 5, 6, 7, [0])]
+
+
 def test_repeated_lines_go_from_the_later_document(spark, docs):
     block = "this passage of two lines\nhas more than eight words"
     rows = [(3, f"own end\n{block}\nlast"), (1, f"start\n{block}"), (2, "start\nother"), (4, block), (None, block), (5, None), (6, "")]
