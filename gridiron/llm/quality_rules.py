@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .staging import stage
@@ -21,6 +21,8 @@ SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 # Measures that limits are derived for; each is a share or a mean per document.
 SHARES = ("symbol_share", "dup_line_share", "repeat_share", "word_length")
+# Width of the steps that a sketch counts in, in the natural logarithm of the value.
+STEP = 0.002
 
 
 @dataclass(frozen=True)
@@ -116,19 +118,38 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def limits(measured: DataFrame, rules: Rules) -> DataFrame:
     """Lowest and highest accepted value of every measure, for each (language,
-    source) that occurs, nulls included."""
-    passing = measured.where(~base_failed(rules))
-    by_source = passing.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(F.col("_m")[s]).alias(s) for s in SHARES]
+    source) that occurs, nulls included.
+
+    The sketch of a measure counts documents per step of its logarithm, so a
+    quantile is off by half a STEP at most.  Counts add up to the same sketch in
+    any order, so equal documents always get equal limits.
+    """
+    steps = [
+        F.struct(F.lit(s).alias("measure"), F.round(F.ln(F.nullif(F.col("_m")[s], F.lit(0.0))) / STEP).alias("step"))
+        for s in SHARES
+    ]
+    passing = measured.where(~base_failed(rules)).select("lang", "source", F.explode(F.array(*steps)).alias("at"))
+    sketch = passing.groupBy("lang", "source", "at.measure", "at.step").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("lang", "source", "measure")
+    ranked = sketch.select(
+        "lang",
+        "source",
+        "measure",
+        # A value of 0 has no logarithm; its step is null and sorts first.
+        F.coalesce(F.exp(F.col("step") * STEP), F.lit(0.0)).alias("value"),
+        (F.sum("n").over(whole.orderBy("step")) / F.sum("n").over(whole)).alias("rank"),
     )
     out = []
     for s, slack in zip(SHARES, rules.slack, strict=True):
-        low, mid, high = (F.kll_sketch_get_quantile_double(s, F.lit(q)) for q in (1 - rules.tail, 0.5, rules.tail))
+        low, mid, high = (
+            F.min(F.when((F.col("measure") == s) & (F.col("rank") >= q), F.col("value")))
+            for q in (1 - rules.tail, 0.5, rules.tail)
+        )
         out += [
             (mid - F.greatest(rules.reach * (mid - low), F.lit(slack))).alias(f"{s}_low"),
             (mid + F.greatest(rules.reach * (high - mid), F.lit(slack))).alias(f"{s}_high"),
         ]
-    return by_source.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *out)
+    return ranked.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(*out)
 
 
 def base_failed(rules: Rules) -> Column:

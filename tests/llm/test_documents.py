@@ -175,6 +175,21 @@ def test_quality_limits_reject_junk_at_every_size(spark, size):
     assert {r["doc_id"] for r in quality_rules.judge(docs).where("NOT kept").collect()} == junk
 
 
+def test_limits_are_repeatable_and_near_exact_quantiles(spark):
+    rng = random.Random(3)
+    rows = [(" ".join("w" * rng.randint(1, 40) for _ in range(60)), "en", None) for _ in range(301)]
+    rules = quality_rules.Rules()
+    measured = quality_rules.measure(spark.createDataFrame(rows, "text string, lang string, source string"))
+    found = [quality_rules.limits(measured.repartition(n), rules).collect() for n in (1, 5)]
+    assert found[0] == found[1] and len(found[0]) == 1
+    lengths = sorted(len(text.replace(" ", "")) / 60 for text, _, _ in rows)
+    low, mid, high = lengths[75], lengths[150], lengths[225]
+    limits = found[0][0]
+    assert limits["word_length_low"] == pytest.approx(mid - max(3 * (mid - low), 2), abs=0.15)
+    assert limits["word_length_high"] == pytest.approx(mid + max(3 * (high - mid), 2), abs=0.15)
+    assert (limits["symbol_share_low"], limits["symbol_share_high"]) == (-0.02, 0.02)
+
+
 @pytest.mark.parametrize(
     ("earlier", "later", "removed"),
     [
