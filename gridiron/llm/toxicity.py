@@ -177,15 +177,16 @@ def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray, rounds: int =
 
 def train(docs: DataFrame, labels: DataFrame) -> Tagger:
     """Fits a tagger to a random sample of at most SAMPLE_DOCS documents of each
-    kind.  ``labels`` has ``doc_id`` and ``toxic``; a document with contradicting
-    labels counts as toxic, and rows without an id or a label are left out."""
+    kind.  ``labels`` has ``doc_id`` and ``toxic``; a document or text with
+    contradicting labels counts as toxic, and rows without an id or a label are left out."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     picked = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS) for kind in (0, 1)]
     sample = stage(picked[0].union(picked[1]), "labelled")
     rows = docs.where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
     # Words of a text that is there many times would look like words of its label.
-    found = rows.dropDuplicates(["text"]).orderBy("doc_id").limit(2 * SAMPLE_DOCS).collect()
+    texts = rows.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    found = texts.orderBy("doc_id").limit(2 * SAMPLE_DOCS).collect()
     toxic = np.array([r["toxic"] for r in found], int)
     held = np.maximum(np.bincount(toxic, minlength=2), 1)
     stands_for = np.array([counts.get(k, 0) / held[k] for k in (0, 1)])
