@@ -24,13 +24,15 @@ def _read(package: str, name: str) -> str:
 
 
 def prelude() -> str:
-    """The shared relations: lines, plays, single (plays without copies), fgs and salaries."""
+    """The shared relations: lines, plays, single (plays without copies), fgs, salaries and
+    clean (salaries that are mended and without copies)."""
     return (
         f"WITH lines AS ({_read('gridiron.operators', 'lines.sql')}),\n"
         f"plays AS ({_read('gridiron.operators', 'plays.sql')}),\n"
         f"single AS ({_read('gridiron.operators', 'distinct_plays.sql')}),\n"
         "fgs AS (SELECT * FROM plays WHERE playtype = 'FIELDGOAL'),\n"
-        f"salaries AS ({_read('gridiron.sources', 'salaries.sql')})\n"
+        f"salaries AS ({_read('gridiron.sources', 'salaries.sql')}),\n"
+        f"clean AS ({_read('gridiron.sources', 'clean_salaries.sql')})\n"
     )
 
 

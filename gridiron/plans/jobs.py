@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import games, mend
-from ..reports import box, drives, history, kicking, passing, payroll, quality, ratings, scoring, winning
+from ..reports import box, drives, history, kick_chances, kicking, passing, payroll, quality, ratings, scoring, winning
 from ..schemas import LINE_COLUMNS, PLAYS_COLUMNS
 from ..sources import raw as raw_source
 from ..sources import salaries as salary_source
@@ -573,3 +573,42 @@ def points_added(spark: SparkSession, data_dir: str) -> DataFrame:
 def winning_kicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field goal that decided each game, where one did."""
     return kicking.winning_kicks(workspace(spark, data_dir).distinct_plays)
+
+
+def clean_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each salary once, mended, and every other line to a quarantine table beside it;
+    returns the salaries."""
+    folder = work_dir(spark, "clean_salaries")
+    mended = salary_source.mend_salaries(workspace(spark, data_dir).salary_lines)
+    mended.where("NOT good").select(*KEY, "value").write.parquet(f"{folder}/quarantine")
+    salary_source.clean_salaries(mended).write.parquet(f"{folder}/salaries")
+    return spark.read.parquet(f"{folder}/salaries")
+
+
+def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's unbroken runs of seasons at a team, with plays and pay."""
+    ws = workspace(spark, data_dir)
+    salaries = salary_source.clean_salaries(salary_source.mend_salaries(ws.salary_lines))
+    return payroll.player_stints(ws.distinct_plays, salaries)
+
+
+def kicker_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kicker's field goals against what an average kicker makes from there."""
+    return kick_chances.kicker_skill(workspace(spark, data_dir).distinct_plays)
+
+
+def pressure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much kickers miss more under pressure than from like distances otherwise."""
+    return kick_chances.pressure_effect(workspace(spark, data_dir).distinct_plays)
+
+
+def withdraw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges all play-log files into a new state, then takes the re-sent ones back out;
+    returns the plays table afterwards."""
+    raw = workspace(spark, data_dir).raw_lines
+    state = incremental.RefreshState(
+        work_dir(spark, "withdraw_files"), buckets=incremental.buckets_for(raw.count())
+    )
+    incremental.apply_batch(spark, state, raw)
+    incremental.withdraw_files(spark, state, quality.resent_files(raw))
+    return incremental.current_plays(spark, state)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import ratio
@@ -85,3 +85,34 @@ def kicker_value(plays: DataFrame, salaries: DataFrame) -> DataFrame:
     return scored.join(paid, ["qb", "team", "year"], "left").select(
         "qb", "team", "year", "attempts", "made", "points", "pay", ratio(F.col("pay"), F.col("points")).alias("pay_per_point")
     )
+
+
+def player_stints(plays: DataFrame, salaries: DataFrame) -> DataFrame:
+    """``name, team, first_year, last_year, plays, pay, shared``: each player's unbroken runs
+    of seasons at a team, as seen in plays or payroll.
+
+    ``plays`` hold each play once, ``salaries`` each salary once.  ``shared`` tells that the
+    name is also seen at another team in one of those seasons, so it may be two players.
+    Names, teams and seasons that are missing are left out.
+    """
+    names = F.explode(F.array_distinct(F.array("qb", "offensiveplayer")))
+    played = plays.select(names.alias("name"), F.col("offense").alias("team"), "year")
+    played = played.groupBy("name", "team", "year").agg(F.count(F.lit(1)).alias("plays"))
+    paid = salaries.groupBy("name", "team", "year").agg(F.sum(F.col("salary").cast("double")).alias("pay"))
+    # One row per name, team and season, so the windows below see a few rows per name.
+    seen = (
+        played.unionByName(paid, allowMissingColumns=True)
+        .where("name <> '' AND team <> '' AND year IS NOT NULL")
+        .groupBy("name", "team", "year")
+        .agg(F.sum("plays").alias("plays"), F.sum("pay").alias("pay"))
+        .withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy("name", "year")) > 1)
+    )
+    # Seasons in a row are as far from their running number as their neighbours.
+    run = F.col("year") - F.row_number().over(Window.partitionBy("name", "team").orderBy("year")).cast("long")
+    return seen.withColumn("run", run).groupBy("name", "team", "run").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.coalesce(F.sum("plays"), F.lit(0)).alias("plays"),
+        F.sum("pay").alias("pay"),
+        F.bool_or("shared").alias("shared"),
+    ).drop("run")
