@@ -137,10 +137,16 @@ def _closest(rows: DataFrame, asked: DataFrame, size: int, n: int, same_label: b
     ``same_label``, else another.  Returns ``anchor_id``, ``of``, ``vec_id``, ``score``
     and ``rank``.  Every block of anchors meets every block of rows in a task of its own.
     """
-    wide, tall = (F.lit(1 + t.count() // block) for t, block in ((rows, BLOCK_ROWS), (asked, BLOCK_ANCHORS)))
+    wide, tall = (F.lit(1 + t.count() // most) for t, most in ((rows, BLOCK_ROWS), (asked, BLOCK_ANCHORS)))
     own = F.xxhash64("vec_id", "vector")
-    rows = rows.withColumns({"x": F.pmod(own, wide), "y": F.explode(F.sequence(F.lit(0), tall - 1))})
-    asked = asked.select("vec_id", "label", "vector", "ranges", F.pmod(own, tall), F.explode(F.sequence(F.lit(0), wide - 1)))
+
+    def block(count: Column) -> Column:
+        # The same type as the numbers of a sequence: blocks whose numbers have other
+        # types are shuffled to other tasks, and never meet.
+        return F.pmod(own, count).cast("int")
+
+    rows = rows.withColumns({"x": block(wide), "y": F.explode(F.sequence(F.lit(0), tall - 1))})
+    asked = asked.select("vec_id", "label", "vector", "ranges", block(tall), F.explode(F.sequence(F.lit(0), wide - 1)))
     asked = asked.toDF("vec_id", "label", "vector", "ranges", "y", "x")  # columns of its own, apart from those of rows
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -41,3 +41,21 @@ def test_mined_rows_equal_those_of_all_pairs(spark, monkeypatch):
     found = hard_negatives.mine_hard_negatives(table, F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, found.collect())) == plain_negatives(rows, 10)
     assert hard_negatives.mine_hard_negatives(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_every_block_of_anchors_meets_every_block_of_rows_in_many_tasks(spark, monkeypatch):
+    vectors = np.floor(50 * np.random.RandomState(7).randn(300, 64)).astype(int)
+    rows = [(k, k % 3, v.tolist()) for k, v in enumerate(vectors)]
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 10)
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        table = spark.createDataFrame(rows, "vec_id long, label int, vector array<int>")
+        found = hard_negatives.mine_hard_negatives(table, F.col("vec_id") % 10 == 0)
+        assert sorted(map(tuple, found.collect())) == plain_negatives(rows, 10)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
