@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbering import dense_number
 
+# log2 of the line numbers in one chunk of a file.  Chunks are what tasks share out, so a
+# large file is parsed by many tasks.
+CHUNK_BITS = 14
+# Columns of lines that are read chunk by chunk.
+CHUNK, NTH = "_chunk", "_nth"
+
 
 def file_prefix(file_name_col: str = "file_name"):
     """The file name up to its first '_', or the whole name without one."""
@@ -25,3 +31,41 @@ def assign_play_ids(kept: DataFrame) -> DataFrame:
     return df.withColumn(
         "playid", F.format_string("%s_%08d", F.col("_id_prefix"), F.col("_playno"))
     ).drop("_id_prefix", "_playno")
+
+
+def in_chunks(raw: DataFrame) -> DataFrame:
+    """Raw lines dealt by file and ``_chunk``, each chunk in line order.
+
+    This is the only shuffle that numbering needs, and at this point a line is no more than
+    its text.
+    """
+    spark = raw.sparkSession
+    chunked = raw.withColumn(CHUNK, F.shiftright("line_no", CHUNK_BITS))
+    # At least as many tasks as cores, since parsing is bound by the processor.
+    tasks = max(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        raw.rdd.getNumPartitions(),
+    )
+    dealt = chunked.repartition(tasks, "file_name", CHUNK)
+    return dealt.sortWithinPartitions("file_name", CHUNK, "line_no")
+
+
+def count_in_chunks(lines: DataFrame) -> DataFrame:
+    """Adds ``_nth``: how many lines of the chunk are kept, up to and including this one.
+    Lines from ``in_chunks`` are not shuffled or sorted again."""
+    so_far = Window.partitionBy("file_name", CHUNK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return lines.withColumn(NTH, F.count_if("kept").over(so_far))
+
+
+def play_ids_of_chunks(lines: DataFrame) -> DataFrame:
+    """The kept lines among ``lines``, which have ``_chunk`` and ``_nth``, with the ``playid``
+    that ``assign_play_ids`` gives them.  Lines stay where they are."""
+    kept = lines.filter("kept").withColumn("_key", F.struct(file_prefix().alias("prefix"), "file_name", CHUNK))
+    before = Window.partitionBy("_key.prefix").orderBy("_key.file_name", f"_key.{CHUNK}").rowsBetween(Window.unboundedPreceding, -1)
+    counts = kept.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_key", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    # One short row per file, or per chunk of a large one: no more than a listing of the files.
+    numbered = kept.join(F.broadcast(starts), "_key")
+    playid = F.format_string("%s_%08d", F.col("_key.prefix"), F.col("_start") + F.col(NTH) - 1)
+    return numbered.withColumn("playid", playid).drop("_key", "_start", CHUNK, NTH)

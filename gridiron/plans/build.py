@@ -1,10 +1,8 @@
 """The ingest plan: raw lines to the enriched plays table.
 
-Shuffles, in order: a small count per (prefix, file, chunk) and its running
-totals; one exchange of the kept lines by (file, chunk) to number plays; a
-partial aggregate by game for the last play; and the join of plays with the
-per-game results, which adaptive execution turns into a broadcast join when
-the results prove small at run time.
+Shuffles, in order: the raw lines by file and chunk, to number plays; a small count
+per chunk and its running totals; and a partial aggregate by game for the last play.
+Plays get their game's result without a shuffle unless there are very many games.
 
 ``write_ingest`` keeps a run as Parquet tables in a shared folder, for many
 jobs over the same lines; ``ingest`` builds the same DataFrames lazily,
@@ -31,6 +29,10 @@ PLAY_LINE_COLUMNS = [c for c in PLAYS_COLUMNS if c not in ("playid", *RESULT_COL
 # Columns of kept lines that travel through the numbering shuffle.
 KEPT_COLUMNS = ["file_name", "line_no", "file_time", "offense_raw", *PLAY_LINE_COLUMNS]
 
+# Up to so many results, some 150 MB, are sent to every executor, which saves a shuffle of
+# all plays.  More are joined by a shuffle.
+BROADCAST_GAMES = 2_000_000
+
 
 @dataclass
 class Ingest:
@@ -106,17 +108,17 @@ def write_ingest(raw: DataFrame, location: str, keep_plays: bool = True) -> Inge
     uniquely named folder under ``location``, on storage every executor can
     reach.  ``Ingest.unpersist`` removes that folder, and only that folder.
 
-    ``lines`` holds every line with its parsed columns, ``kept`` the kept
-    lines with ``playid``, ``results`` one row per game with a result, and
-    ``plays`` the 31-column table.  Each table is written by one job and read
-    back by the next, so a step reads only the columns it uses and no step
-    runs twice: the numbering shuffle runs once, and the last play of each
-    game is a partial aggregate over a pruned scan of ``kept``.  Written
-    tables outlive the executors that wrote them and cut the lineage; losing
-    an executor costs a re-read, never a second parse, and no executor holds
-    a copy of the input.  ``plays`` is sorted by play type within each file,
-    so reports on one play type skip the other row groups.  Without ``keep_plays``
-    they are left to the caller to write, from the other tables.
+    ``lines`` holds every line with its parsed columns, ``results`` one row per game with a
+    result, and ``plays`` the 31-column table.  Each table is written by one job and read
+    back by the next, so a step reads only the columns it uses and no line is parsed twice.
+    Written tables outlive the executors that wrote them and cut the lineage; losing an
+    executor costs a re-read, never a second parse, and no executor holds a copy of the input.
+
+    Lines are shuffled once, as raw text and before the parse makes them wide.  Play ids
+    follow from their counts per chunk (``operators.ids``), so ``kept`` is a view of
+    ``lines``.  ``plays`` stay in file order, in which equal values stand together and pack
+    well; sorting such wide rows would spill.  Without ``keep_plays`` they are left to the
+    caller to write, from the other tables.
     """
     spark = raw.sparkSession
     root = f"{location.rstrip('/')}/ingest-{uuid.uuid4().hex}"
@@ -125,15 +127,14 @@ def write_ingest(raw: DataFrame, location: str, keep_plays: bool = True) -> Inge
         df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    lines = written(parse.parse_lines(spread(raw)), "lines")
-    kept = written(
-        ids.assign_play_ids(lines.filter(F.col("kept")).select(*KEPT_COLUMNS)), "kept"
-    )
+    lines = written(ids.count_in_chunks(parse.parse_lines(ids.in_chunks(raw))), "lines")
+    kept = ids.play_ids_of_chunks(lines).select(*KEPT_COLUMNS, "playid")
     results = written(games.game_results(games.last_play_per_game(kept)), "results")
-    plays = games.attach_results(kept, results).sortWithinPartitions("playtype")
+    few = results.count() <= BROADCAST_GAMES
+    plays = games.attach_results(kept, F.broadcast(results) if few else results)
     if keep_plays:
         plays = written(plays, "plays")
-    return Ingest(lines=lines, kept=kept, results=results, plays=plays, folder=root)
+    return Ingest(lines=lines.drop(ids.CHUNK, ids.NTH), kept=kept, results=results, plays=plays, folder=root)
 
 
 def build_plays(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from gridiron.operators import ids
 from gridiron.plans import jobs
 from gridiron.plans.build import ingest, write_ingest
 from gridiron.plans.etl import published_plays, run_etl
@@ -15,7 +16,7 @@ from gridiron.sources.plays_io import read_plays, write_plays
 from gridiron.sources.versions import current
 from gridiron.sources.raw import lines_from_table, read_text_lines
 
-from helpers import RAW_SCHEMA, line_a, raw_lines, rows_as_set
+from helpers import RAW_SCHEMA, line_a, raw_files, raw_lines, rows_as_set
 
 
 def sample_plays(spark):
@@ -102,6 +103,27 @@ def test_written_ingest_equals_lazy_ingest(spark, data_root):
     assert os.listdir(location) == []
 
 
+def test_plays_are_written_without_shuffling_them(spark, monkeypatch):
+    monkeypatch.setattr(ids, "CHUNK_BITS", 2)
+    # Made-up play-log lines, every fifth of them rejected.
+    run = "(9:00) A.Runner to TB 30 for 3 yards."
+    files = {
+        f"2005_week0{n}.csv": [line_a(run, quarter="4", minutes=str(k)) if k % 5 else ",,," for k in range(1, 30)]
+        for n in (1, 2)
+    }
+    raw = raw_files(spark, files).repartition(3)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        written = write_ingest(raw, tempfile.mkdtemp(prefix="run-", dir="/tmp"), keep_plays=False)
+        plan = written.plays._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        expected = ingest(raw, persist=False).plays
+        assert rows_as_set(written.plays) == rows_as_set(expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_written_ingest_of_no_lines(spark):
     raw = spark.createDataFrame([], RAW_SCHEMA)
     written = write_ingest(raw, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
