@@ -26,6 +26,9 @@ LAST_PLAY_COLUMNS = [
     "playdesc",
 ]
 
+# Columns in which copies of a play agree.
+SAME_IN_COPIES = [c for c in PLAYS_COLUMNS if c != "playid"]
+
 
 def is_candidate() -> Column:
     """A late-game play with a full clock and score: quarter 4 or 5 and
@@ -99,13 +102,29 @@ def field_goals(plays: DataFrame) -> DataFrame:
     return plays.filter(F.col("playtype") == "FIELDGOAL")
 
 
-def distinct_plays(plays: DataFrame) -> DataFrame:
+def _content_hash() -> Column:
+    return F.xxhash64(*SAME_IN_COPIES)
+
+
+def repeated_hashes(plays: DataFrame) -> DataFrame:
+    """``hash``: hashes that more than one play has, among them those of all copies."""
+    return plays.groupBy(_content_hash().alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+
+
+def distinct_plays(plays: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Each play once, with ``copies``, how often it is in ``plays``.
 
     Plays are copies when all columns but ``playid`` are equal, NULLs included; the
     smallest ``playid`` stands for all.  Copies are combined before the shuffle, so a play
     that was sent very often costs one row per task.
+
+    With the ``repeated_hashes`` of the plays, which are sent to every executor, only plays
+    with such a hash are compared and shuffled; the others stay where they are.
     """
-    same = [c for c in PLAYS_COLUMNS if c != "playid"]
-    once = plays.groupBy(*same).agg(F.min("playid").alias("playid"), F.count(F.lit(1)).alias("copies"))
-    return once.select(*PLAYS_COLUMNS, "copies")
+    if repeated is not None:
+        repeated = F.broadcast(repeated)
+        once = plays.join(repeated, _content_hash() == F.col("hash"), "left_anti")
+        once = once.select(*PLAYS_COLUMNS, F.lit(1).cast("long").alias("copies"))
+        return once.unionByName(distinct_plays(plays.join(repeated, _content_hash() == F.col("hash"), "left_semi")))
+    combined = plays.groupBy(*SAME_IN_COPIES).agg(F.min("playid").alias("playid"), F.count(F.lit(1)).alias("copies"))
+    return combined.select(*PLAYS_COLUMNS, "copies")

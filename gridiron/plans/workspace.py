@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.games import distinct_plays, field_goals
+from ..operators.games import distinct_plays, field_goals, repeated_hashes
 from ..sources.raw import lines_from_table
 from ..sources.salaries import read_salaries
 from .build import Ingest, write_ingest
@@ -25,6 +25,9 @@ from .files import Files
 PLAY_LINES = "play_lines"
 SALARY_LINES = "salary_lines"
 WATCH_NAMES = "watch_names"
+# Up to so many hashes of repeated plays, some 250 MB, are sent to every executor.  With more,
+# all plays are shuffled to find the copies.
+BROADCAST_HASHES = 5_000_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,8 +63,11 @@ class Workspace:
     @cached_property
     def distinct_plays(self) -> DataFrame:
         """Each play once, written beside the ingest's tables for all jobs that use it."""
-        path = f"{self.ingest.folder}/distinct"
-        distinct_plays(self.plays).write.parquet(path)
+        path, hashes = (f"{self.ingest.folder}/{name}" for name in ("distinct", "repeated"))
+        repeated_hashes(self.plays).write.parquet(hashes)
+        repeated = self.spark.read.parquet(hashes)
+        few = repeated.count() <= BROADCAST_HASHES
+        distinct_plays(self.plays, repeated if few else None).write.parquet(path)
         return self.spark.read.parquet(path)
 
     @property
