@@ -95,14 +95,10 @@ def score_reconciliation(plays: DataFrame) -> DataFrame:
 
 
 def _games(plays: DataFrame) -> DataFrame:
-    # Per-game values are equal on all plays of a game.
-    return plays.groupBy("game").agg(
-        F.max("dateplayed").alias("dateplayed"),
-        F.max("hometeam").alias("hometeam"),
-        F.max("awayteam").alias("awayteam"),
-        F.max("winner").alias("winner"),
-        F.max("hometeamscore").alias("hometeamscore"),
-        F.max("awayteamscore").alias("awayteamscore"),
+    # Per-game values are equal on all plays of a game, so they can be part of its key.  A
+    # maximum of texts would make Spark sort all plays first.
+    per_game = ["dateplayed", "hometeam", "awayteam", "winner", "hometeamscore", "awayteamscore"]
+    return plays.groupBy("game", *per_game).agg(
         F.count(F.lit(1)).alias("n_plays"),
         F.max(F.col("quarter") == 5).alias("_ot"),
         F.max("year").alias("season"),
