@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbering import dense_number
-
 # log2 of the line numbers in one chunk of a file.  Chunks are what tasks share out, so a
 # large file is parsed by many tasks.
 CHUNK_BITS = 14
+# So many raw lines, some 80 MB, are sorted in memory by one task.
+LINES_PER_TASK = 250_000
 # Columns of lines that are read chunk by chunk.
 CHUNK, NTH = "_chunk", "_nth"
 
@@ -24,13 +24,11 @@ def assign_play_ids(kept: DataFrame) -> DataFrame:
 
     Within a prefix the kept lines are numbered 0, 1, 2 ... in order of
     ``file_name`` then ``line_no``, across all files with that prefix, and
-    the number is padded with zeros to 8 digits (more when needed).
+    the number is padded with zeros to 8 digits (more when needed).  Lines are shuffled and
+    sorted once, in chunks.
     """
-    df = kept.withColumn("_id_prefix", file_prefix())
-    df = dense_number(df, ["_id_prefix"], ["file_name"], "line_no", "_playno")
-    return df.withColumn(
-        "playid", F.format_string("%s_%08d", F.col("_id_prefix"), F.col("_playno"))
-    ).drop("_id_prefix", "_playno")
+    chunked = kept.withColumns({"kept": F.lit(True), CHUNK: F.shiftright("line_no", CHUNK_BITS)})
+    return play_ids_of_chunks(count_in_chunks(chunked)).select(*kept.columns, "playid")
 
 
 def in_chunks(raw: DataFrame) -> DataFrame:
@@ -41,8 +39,10 @@ def in_chunks(raw: DataFrame) -> DataFrame:
     """
     spark = raw.sparkSession
     chunked = raw.withColumn(CHUNK, F.shiftright("line_no", CHUNK_BITS))
-    # At least as many tasks as cores, since parsing is bound by the processor.
+    # At least as many tasks as cores, since parsing is bound by the processor, and enough for
+    # their lines to be sorted without spilling.
     tasks = max(
+        -(-raw.count() // LINES_PER_TASK),
         spark.sparkContext.defaultParallelism,
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         raw.rdd.getNumPartitions(),

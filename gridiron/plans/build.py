@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.settings import COMPILED_PARSE, settings
 from ..operators import games, ids, parse
 from ..schemas import PLAYS_COLUMNS
 from .files import Files
@@ -127,7 +128,8 @@ def write_ingest(raw: DataFrame, location: str, keep_plays: bool = True) -> Inge
         df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    lines = written(ids.count_in_chunks(parse.parse_lines(ids.in_chunks(raw))), "lines")
+    with settings(spark, COMPILED_PARSE):
+        lines = written(ids.count_in_chunks(parse.parse_lines(ids.in_chunks(raw))), "lines")
     kept = ids.play_ids_of_chunks(lines).select(*KEPT_COLUMNS, "playid")
     results = written(games.game_results(games.last_play_per_game(kept)), "results")
     few = results.count() <= BROADCAST_GAMES
