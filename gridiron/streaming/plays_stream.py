@@ -34,6 +34,7 @@ from pyspark.sql.types import (
 )
 
 from ..functions.numbering import dense_number
+from ..functions.settings import COMPILED_PARSE, settings
 from ..operators import parse
 from ..operators.games import field_goals
 from ..plans import incremental
@@ -199,7 +200,8 @@ def start_reject_counts_stream(
     micro-batch writes the same table."""
 
     def publish(counts: DataFrame, batch_id: int) -> None:
-        counts.coalesce(1).write.mode("overwrite").parquet(out)
+        # Unlike coalesce, this leaves the counting itself to many tasks.
+        counts.repartition(1).write.mode("overwrite").parquet(out)
 
     writer = (
         reject_counts_stream(landed_lines(spark, landing, "parquet", files_per_trigger))
@@ -209,7 +211,9 @@ def start_reject_counts_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A stream keeps the settings with which it starts.
+    with settings(spark, COMPILED_PARSE):
+        return writer.start()
 
 
 def read_board(spark: SparkSession, state: incremental.RefreshState) -> DataFrame:
