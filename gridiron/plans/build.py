@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.settings import COMPILED_PARSE, settings
+from ..functions.settings import COMPILED_PARSE, PACKED_TABLES, settings
 from ..operators import games, ids, parse
 from ..schemas import PLAYS_COLUMNS
 from .files import Files
@@ -125,7 +125,8 @@ def write_ingest(raw: DataFrame, location: str, keep_plays: bool = True) -> Inge
     root = f"{location.rstrip('/')}/ingest-{uuid.uuid4().hex}"
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
+        with settings(spark, PACKED_TABLES):
+            df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
     with settings(spark, COMPILED_PARSE):

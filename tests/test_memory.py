@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridiron.functions.settings import UNSORTED_WRITE, settings
 from gridiron.operators import ids
 from gridiron.operators.games import distinct_plays, repeated_hashes
-from gridiron.plans.build import ingest
+from gridiron.plans.build import ingest, write_ingest
 from gridiron.reports import scoring
 from gridiron.sources.plays_io import save_plays
 
@@ -49,6 +49,13 @@ def test_play_ids_need_one_shuffle_of_the_lines(spark):
     assert ids_by_line == [(3, "2005_00000000"), (9, "2005_00000001")]
 
 
+def test_tables_of_the_parse_are_packed(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = write_ingest(raw_lines(spark, [line_a(RUN, quarter="4")]), folder)
+    for table in (run.lines, run.plays):
+        assert table.inputFiles() and all(name.endswith(".zstd.parquet") for name in table.inputFiles())
+
+
 def test_games_are_summed_up_without_sorting_plays(plays):
     assert "SortAggregate" not in plan_of(scoring.game_summaries(plays))
 
