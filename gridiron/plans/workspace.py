@@ -16,6 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.settings import PACKED_TABLES, settings
 from ..operators.games import distinct_plays, field_goals, repeated_hashes
 from ..sources.raw import lines_from_table
 from ..sources.salaries import read_salaries
@@ -67,7 +68,8 @@ class Workspace:
         repeated_hashes(self.plays).write.parquet(hashes)
         repeated = self.spark.read.parquet(hashes)
         few = repeated.count() <= BROADCAST_HASHES
-        distinct_plays(self.plays, repeated if few else None).write.parquet(path)
+        with settings(self.spark, PACKED_TABLES):
+            distinct_plays(self.plays, repeated if few else None).write.parquet(path)
         return self.spark.read.parquet(path)
 
     @property
