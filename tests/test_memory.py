@@ -49,6 +49,18 @@ def test_play_ids_need_one_shuffle_of_the_lines(spark):
     assert ids_by_line == [(3, "2005_00000000"), (9, "2005_00000001")]
 
 
+def test_lines_are_numbered_anew_where_they_are(spark):
+    # Made-up lines; the numbers go on from file to file, and b.csv is taken out.
+    schema = "file_name string, line_no long"
+    before = ids.assign_play_ids(spark.createDataFrame(
+        [("2005_a.csv", 2), ("2005_a.csv", 5), ("2005_b.csv", 1), ("2005_c.csv", 4), ("2005_c.csv", 20_000)], schema
+    )).localCheckpoint()
+    left = before.where("file_name <> '2005_b.csv'")
+    anew = ids.play_ids_of_chunks(ids.with_numbers(left).drop("playid").withColumn("kept", F.lit(True)))
+    assert "SortMergeJoin" not in plan_of(anew)
+    assert rows_as_set(anew.select("file_name", "line_no", "playid")) == rows_as_set(ids.assign_play_ids(left.drop("playid")))
+
+
 def test_tables_of_the_parse_are_packed(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run = write_ingest(raw_lines(spark, [line_a(RUN, quarter="4")]), folder)
