@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.settings import UNSORTED_WRITE, settings
+from ..functions.settings import PACKED_TABLES, UNSORTED_WRITE, settings
 from ..schemas import PLAYS_COLUMNS, PLAYS_COMMENTS, PLAYS_FIELDS, PLAYS_SCHEMA, SALARY_FIELDS
 from .versions import current, new_version, publish
 
@@ -65,7 +65,7 @@ def save_plays(plays: DataFrame, folder: str, fmt: str = "parquet") -> None:
     if fmt == "tsv":
         ordered.write.options(**TSV_WRITE_OPTIONS).csv(folder)
     elif fmt == "parquet":
-        with settings(plays.sparkSession, UNSORTED_WRITE):
+        with settings(plays.sparkSession, UNSORTED_WRITE | PACKED_TABLES):
             ordered.write.partitionBy("year").parquet(folder)
     else:
         raise ValueError(f"unknown plays format: {fmt!r}")
