@@ -102,6 +102,11 @@ def field_goals(plays: DataFrame) -> DataFrame:
     return plays.filter(F.col("playtype") == "FIELDGOAL")
 
 
+def kicks(plays: DataFrame) -> DataFrame:
+    """Plays classified as field goals or extra points, all columns."""
+    return plays.filter(F.col("playtype").isin("FIELDGOAL", "EXTRAPOINT"))
+
+
 def _content_hash() -> Column:
     return F.xxhash64(*SAME_IN_COPIES)
 

@@ -530,7 +530,7 @@ def box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def kicker_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kicker's points for a team in a season against that team's pay."""
     ws = workspace(spark, data_dir)
-    return payroll.kicker_value(ws.distinct_plays, ws.salaries)
+    return payroll.kicker_value(ws.distinct_kicks, ws.salaries)
 
 
 def win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -594,12 +594,12 @@ def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kicker_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kicker's field goals against what an average kicker makes from there."""
-    return kick_chances.kicker_skill(workspace(spark, data_dir).distinct_plays)
+    return kick_chances.kicker_skill(workspace(spark, data_dir).distinct_kicks)
 
 
 def pressure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much kickers miss more under pressure than from like distances otherwise."""
-    return kick_chances.pressure_effect(workspace(spark, data_dir).distinct_plays)
+    return kick_chances.pressure_effect(workspace(spark, data_dir).distinct_kicks)
 
 
 def withdraw_files(spark: SparkSession, data_dir: str) -> DataFrame:

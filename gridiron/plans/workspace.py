@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.settings import PACKED_TABLES, settings
-from ..operators.games import distinct_plays, field_goals, repeated_hashes
+from ..operators.games import distinct_plays, field_goals, kicks, repeated_hashes
 from ..sources.raw import lines_from_table
 from ..sources.salaries import read_salaries
 from .build import Ingest, write_ingest
@@ -72,6 +72,18 @@ class Workspace:
             distinct_plays(self.plays, repeated if few else None).write.parquet(path)
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def distinct_kicks(self) -> DataFrame:
+        """Each field goal and extra point once, written beside the ingest's tables.
+
+        Kicks are few among the plays, and copies of a kick are kicks, so no other play has to
+        be compared.
+        """
+        path = f"{self.ingest.folder}/kicks"
+        with settings(self.spark, PACKED_TABLES):
+            distinct_plays(kicks(self.plays)).write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @property
     def fgs(self) -> DataFrame:
         return field_goals(self.plays)

@@ -10,6 +10,7 @@ from gridiron.operators.mend import repair_shifted_lines
 from gridiron.operators.parse import parse_lines
 from gridiron.plans import jobs
 from gridiron.plans.build import ingest
+from gridiron.plans.workspace import workspace
 from gridiron.reports import box, drives, history, payroll, ratings, winning
 
 from helpers import T0, line_a, line_b, raw_files, raw_lines, rows_as_set
@@ -173,6 +174,18 @@ def test_win_chances_follow_the_lead_and_hold_in_later_seasons(spark, sf001):
     assert nothing_known.select("p_win").distinct().collect() == [(0.5,)]
 
 
+def test_reports_on_kicks_compare_only_kicks(spark, tmp_path):
+    # Made-up lines: a kick that was sent twice, in a second file, and a run.
+    kick = line_a("(1:00) 4-K.Kicker 30 yard field goal is GOOD.", quarter="4", minutes="1", own="7", other="9")
+    run = line_a("(9:00) A.Runner to TB 30 for 3 yards.", quarter="4")
+    raw_files(spark, {"2005_a.csv": [kick, run], "2005_b.csv": [kick, run]}).write.parquet(f"{tmp_path}/play_lines.parquet")
+    assert jobs.pressure_effect(spark, str(tmp_path)).count() == 0  # no kicks outside a situation
+    assert [(r["kicks"], r["made"]) for r in jobs.kicker_skill(spark, str(tmp_path)).collect()] == [(1, 1)]
+    shared = workspace(spark, str(tmp_path))
+    assert [(r["playtype"], r["copies"]) for r in shared.distinct_kicks.collect()] == [("FIELDGOAL", 2)]
+    assert "distinct_plays" not in vars(shared)
+
+
 def test_the_last_play_shows_a_blank_offense_as_repaired(spark, tmp_path):
     raw_lines(spark, [line_a("END GAME", quarter="4", minutes="0", offense=" ")]).write.parquet(f"{tmp_path}/play_lines.parquet")
     assert [r["offense"] for r in jobs.last_play_per_game(spark, str(tmp_path)).collect()] == ["TA"]
