@@ -16,8 +16,9 @@ COMPILED_PARSE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # sorts all rows of a task by partition, and wide rows don't fit in memory for that.
 UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
-# Play descriptions take a third less room this way than with Spark's usual codec.
-PACKED_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+# Play descriptions take a third less room this way than with Spark's usual codec.  The level
+# saves another tenth, for little time beside that of the parse.
+PACKED_TABLES = {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": "6"}
 
 
 @contextmanager

@@ -69,6 +69,15 @@ def normalize_layouts(raw: DataFrame) -> DataFrame:
     return df.select("*", *columns)
 
 
+def description() -> Column:
+    """``playdesc`` as ``normalize_layouts`` gives it, from a line's ``value`` and ``layout``."""
+    at = [name for name, _ in LINE_FIELDS].index("playdesc")
+    fields = F.split(F.col("value"), ",", -1)
+    return F.when(F.col("layout") == "A", F.get(fields, LAYOUT_A_POSITIONS[at])).when(
+        F.col("layout") == "B", F.get(fields, LAYOUT_B_POSITIONS[at])
+    )
+
+
 def classify_plays(df: DataFrame) -> DataFrame:
     """Adds ``rule`` (1-14) and ``playtype``: the first rule the description
     matches, or NULL for both when none does (or there is no description)."""

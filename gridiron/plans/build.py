@@ -110,7 +110,8 @@ def write_ingest(raw: DataFrame, location: str, keep_plays: bool = True) -> Inge
     reach.  ``Ingest.unpersist`` removes that folder, and only that folder.
 
     ``lines`` holds every line with its parsed columns, ``results`` one row per game with a
-    result, and ``plays`` the 31-column table.  Each table is written by one job and read
+    result, and ``plays`` the 31-column table.  A line's description, which is most of its
+    text, is not stored beside the text but cut from it when it is read.  Each table is written by one job and read
     back by the next, so a step reads only the columns it uses and no line is parsed twice.
     Written tables outlive the executors that wrote them and cut the lineage; losing an
     executor costs a re-read, never a second parse, and no executor holds a copy of the input.
@@ -130,7 +131,8 @@ def write_ingest(raw: DataFrame, location: str, keep_plays: bool = True) -> Inge
         return spark.read.parquet(f"{root}/{name}")
 
     with settings(spark, COMPILED_PARSE):
-        lines = written(ids.count_in_chunks(parse.parse_lines(ids.in_chunks(raw))), "lines")
+        parsed = ids.count_in_chunks(parse.parse_lines(ids.in_chunks(raw)))
+        lines = written(parsed.drop("playdesc"), "lines").withColumn("playdesc", parse.description())
     kept = ids.play_ids_of_chunks(lines).select(*KEPT_COLUMNS, "playid")
     results = written(games.game_results(games.last_play_per_game(kept)), "results")
     few = results.count() <= BROADCAST_GAMES

@@ -13,7 +13,7 @@ from gridiron.plans.build import ingest, write_ingest
 from gridiron.reports import scoring
 from gridiron.sources.plays_io import save_plays
 
-from helpers import line_a, raw_files, raw_lines, rows_as_set
+from helpers import line_a, line_b, raw_files, raw_lines, rows_as_set
 
 RUN = "(9:00) A.Runner to TB 30 for 3 yards."
 
@@ -68,6 +68,13 @@ def test_tables_of_the_parse_are_packed(spark):
         assert table.inputFiles() and all(name.endswith(".zstd.parquet") for name in table.inputFiles())
 
 
+def test_descriptions_are_stored_once(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = write_ingest(raw_lines(spark, [line_a(RUN, quarter="4"), line_b(RUN), ",,,"]), folder)
+    assert "playdesc" not in spark.read.parquet(f"{run.folder}/lines").columns
+    assert [r["playdesc"] for r in run.lines.orderBy("line_no").collect()] == [RUN, RUN, None]
+
+
 def test_games_are_summed_up_without_sorting_plays(plays):
     assert "SortAggregate" not in plan_of(scoring.game_summaries(plays))
 
