@@ -123,7 +123,8 @@ def points_added(plays: DataFrame) -> DataFrame:
     offense, or 0 at the half's end.  Plays without a down or a yard line have no row.
     """
     worth = expected_points(plays).select("down", "yardline", F.col("expected_points").alias("before"))
-    known = _timed(plays).join(worth, ["down", "yardline"])
+    # One short row per down and yard line, so plays needn't be shuffled to find theirs.
+    known = _timed(plays).join(F.broadcast(worth), ["down", "yardline"])
     in_order = Window.partitionBy("game", half()).orderBy("quarter", F.desc("gameminutes"), F.desc("gameseconds"), "playid")
     following, own = F.lead("before").over(in_order), F.lead("offense").over(in_order).eqNullSafe(F.col("offense"))
     after = F.coalesce(_points().cast("double"), F.when(own, following).otherwise(-following), F.lit(0.0))

@@ -73,6 +73,19 @@ def test_next_scores_look_ahead_within_the_half(spark):
     assert rows_as_set(found) == [(1, 1, 2, 5.0), (1, 2, 1, -3.0), (1, 3, 1, 3.0), (1, 4, 1, 0.0)]
 
 
+def test_plays_without_a_down_or_yard_line_add_no_points(spark):
+    plays = spark.createDataFrame([
+        ("a", "g", 50, "TA", 1, 50, False),
+        ("b", "g", 49, "TA", None, 40, False),
+        ("c", "g", 48, "TA", 1, None, False),
+        ("d", "g", 47, "TB", 2, 30, True),
+        ("e", None, 50, "TA", 1, 50, False),
+    ], "playid string, game string, gameminutes int, offense string, down int, yardline int, touchdown boolean")
+    plays = plays.selectExpr("*", "1 AS quarter", "0 AS gameseconds", "2005 AS year", "'RUN' AS playtype", "false AS isgoalgood")
+    assert rows_as_set(drives.points_added(plays), ["playid", "before", "after", "added"]) == [
+        ("a", -3.5, -7.0, -3.5), ("d", 7.0, 7.0, 0.0), ("e", -3.5, 0.0, 3.5)]
+
+
 def test_box_scores_read_gains_and_conversions(spark):
     third = {"down": "3", "togo": "4"}
     values = [

@@ -6,10 +6,11 @@ import tempfile
 import pytest
 
 from gridiron.functions.numbering import dense_number
+from gridiron.functions.settings import settings
 from gridiron.operators.games import field_goals
 from gridiron.plans import jobs
 from gridiron.plans.build import ingest
-from gridiron.reports import kicking, scoring
+from gridiron.reports import drives, kicking, scoring
 from gridiron.sources.plays_io import read_plays, write_plays
 from gridiron.sources.raw import lines_from_table
 
@@ -70,3 +71,11 @@ def test_numbering_shuffles_rows_once(spark):
             spark.conf.set(k, v)
     # Counts per chunk, their running totals, and both sides of the join.
     assert plan.count("Exchange hashpartitioning") == 4, plan
+
+
+def test_points_added_shuffles_plays_by_game_only(published):
+    with settings(published.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drives.points_added(published))
+    # Both passes over a game's plays, and the averages by down and yard line.
+    assert plan.count("Exchange hashpartitioning(game") == 2, plan
+    assert plan.count("Exchange hashpartitioning(down") == 1, plan
